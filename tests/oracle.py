@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("index_records", "bodies", "fetch_journal", "cdx_pages", "api_payloads", "cc_rows",
@@ -29,7 +31,7 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 4)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
@@ -44,8 +46,10 @@ def _norm(v):
         pass
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm(v.item())
-    if hasattr(v, "date") and hasattr(v, "hour"):
+    if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 

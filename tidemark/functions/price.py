@@ -21,6 +21,15 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def round_half_up(x: Column, digits: int) -> Column:
+    """Round half away from zero on the decimal value of a double.
+
+    The double is first read as a decimal with 9 fraction digits, so a
+    product such as 606275 * 0.051 rounds as the decimal 30920.025 does.
+    """
+    return F.round(x.cast("decimal(38,9)"), digits).cast("double")
+
+
 def price_amount(text: Column | str) -> Column:
     """First number of a price text as a double; NULL when there is none."""
     num = F.regexp_replace(F.regexp_extract(_c(text), NUMBER_PATTERN, 1), ",", "")
