@@ -98,20 +98,24 @@ def popularity(rows: DataFrame, weights: DataFrame) -> DataFrame:
              .drop("_dk", "_dw", "_ck", "_cw"))
 
 
-def code_table(rows: DataFrame, column: str) -> DataFrame:
-    """(value, code): 0-based rank of each distinct non-NULL value in binary
-    order.  One row per distinct value, so the window runs on a small frame."""
-    vals = rows.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    return vals.withColumn("code", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
-
-
-def encode(rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
-    """Add ``<column>_encoded``: the code of the value, -1 for NULL."""
-    name = name or f"{column}_encoded"
-    codes = code_table(rows, column).withColumnRenamed("value", f"_v_{column}") \
-                                    .withColumnRenamed("code", f"_c_{column}")
-    j = rows.join(codes, rows[column] == codes[f"_v_{column}"], "left")
-    return j.withColumn(name, F.coalesce(f"_c_{column}", F.lit(-1)).cast("int")).drop(f"_v_{column}", f"_c_{column}")
+def encode_many(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``<column>_encoded`` for several columns from one code table.
+
+    The distinct (column, value) pairs are gathered in one pass and ranked
+    per column; each column then joins its slice of that small table.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
+                                for c in columns]))
+    vals = rows.select(pairs.alias("p")).select("p.*").filter(F.col("value").isNotNull()).distinct()
+    codes = vals.withColumn("code", (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1)
+                            .cast("int"))
+    out = rows
+    for c in columns:
+        cc = codes.filter(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
+        out = (out.join(cc, out[c].cast("string") == cc[f"_v_{c}"], "left")
+                  .withColumn(f"{c}_encoded", F.coalesce(f"_c_{c}", F.lit(-1)).cast("int"))
+                  .drop(f"_v_{c}", f"_c_{c}"))
+    return out
 
 
 def group_min(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:

@@ -91,7 +91,7 @@ def number_text(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9.]+E-?[0-9]+$"), plain).otherwise(text)
 
 
-def item_rows(payloads: DataFrame, text: str = "payload") -> DataFrame:
+def item_rows(payloads: DataFrame, text: str = "payload", carry: tuple[str, ...] = ()) -> DataFrame:
     """One flat row per item payload with an 'advert' object.
 
     guid falls back to the last non-empty segment of the web URL; images fall
@@ -115,13 +115,13 @@ def item_rows(payloads: DataFrame, text: str = "payload") -> DataFrame:
                      F.col("_j.seller.name").alias("seller_name"),
                      F.col("_j.seller.phone").alias("phone"),
                      _digits_long(F.col("_j.advert.count_views")).alias("count_views"),
-                     image_urls.alias("image_urls"), "capture_ts", "country"))
+                     image_urls.alias("image_urls"), "capture_ts", "country", *carry))
 
 
-def listing_rows(payloads: DataFrame, text: str = "payload") -> DataFrame:
+def listing_rows(payloads: DataFrame, text: str = "payload", carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per advert of listing payloads (pos is the 1-based array index)."""
     j = payloads.withColumn("_j", _parse(F.col(text), LISTING_SCHEMA))
-    ex = j.select("capture_ts", "country", F.posexplode(F.col("_j.adverts_list.adverts")).alias("_p", "a"))
+    ex = j.select("capture_ts", "country", *carry, F.posexplode(F.col("_j.adverts_list.adverts")).alias("_p", "a"))
     guid = F.coalesce(F.nullif(F.col("a.guid"), F.lit("")), F.nullif(F.col("a.id"), F.lit("")))
     n_img = F.coalesce(F.size(_urls(F.col("a.images"))), F.lit(0))
     imgs = _urls(F.col("a.images"))
@@ -135,4 +135,4 @@ def listing_rows(payloads: DataFrame, text: str = "payload") -> DataFrame:
                       F.col("a.category_name").alias("category_name"),
                       F.when(n_img < 0, F.lit(0)).otherwise(n_img).cast("int").alias("image_count"),
                       F.when(F.size(imgs) > 0, F.array_join(imgs, ";")).alias("image_urls"),
-                      "capture_ts", "country"))
+                      "capture_ts", "country", *carry))
