@@ -217,38 +217,78 @@ def feature_manifest(spark: SparkSession, root: str) -> DataFrame:
     return roles.join(long, "column").select("position", "column", "dtype", "role", "n_filled")
 
 
+# Model inputs: the numeric and encoded columns of the calendar, content,
+# popularity, freshness and label-code features.
+MODEL_FEATURES = [
+    "is_weekend", "hour_of_day", "day_of_week", "month", "quarter", "epoch",
+    "has_images", "image_rich", "title_length", "title_word_count", "has_description", "description_length",
+    "domain_popularity", "category_popularity", "days_since_posting", "freshness_score",
+    "category_encoded", "subcategory_encoded", "domain_encoded", "currency_encoded", "crawl_source_encoded",
+]
+# Candidate minimum leaf sizes, as a share of the fitting rows; the one with the
+# lowest error on held-out listings of the train split is used for the final fit.
+LEAF_SHARES = (1 / 64, 1 / 16, 1 / 6)
+VALIDATION_BUCKETS = 16
+
+
 def model_features(ft: DataFrame) -> list[str]:
-    return [c for c, t in ft.dtypes
-            if (column_role(c, t) in ("numeric", "encoded") or c in ("is_weekend", "hour_of_day", "day_of_week",
-                                                                       "month", "quarter", "days_listed",
-                                                                       "days_since_posting", "freshness_score"))
-            and c not in ROLES["target"] and c not in ("price_original", "price_delta")]
+    return [c for c in MODEL_FEATURES if c in ft.columns]
+
+
+def _rmse(pred: DataFrame) -> float:
+    return pred.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)))).first()[0]
+
+
+def _gbt(feats: list[str], min_leaf: int) -> Pipeline:
+    return Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"),
+                            GBTRegressor(featuresCol="features", labelCol="label",
+                                         minInstancesPerNode=max(1, min_leaf), **GBT_PARAMS)])
+
+
+def choose_min_leaf(train: DataFrame, feats: list[str]) -> int:
+    """Minimum leaf size chosen on listings held out of the train split.
+
+    The hold-out is a second hash of the listing id, so every row of a listing
+    is on one side and a tree cannot score by memorising a listing's price.
+    """
+    fold = K.sha1_mod(F.concat(F.lit("validation:"), F.col("guid")), 100) < VALIDATION_BUCKETS
+    fit, held = train.filter(~fold), train.filter(fold)
+    n_fit = fit.count()
+    if n_fit == 0 or held.isEmpty():
+        return 1
+    best = None
+    for share in LEAF_SHARES:
+        leaf = max(1, int(n_fit * share))
+        err = _rmse(_gbt(feats, leaf).fit(fit).transform(held))
+        if best is None or err < best[0]:
+            best = (err, share)
+    return max(1, int(train.count() * best[1]))
 
 
 def gbt_price_model(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted regression of the base price; top feature importances.
 
-    The fitted pipeline and the importance table are written to the shared
+    Squared error, 100 rounds, depth 6, step 0.1; NULL features are 0.  The
+    fitted pipeline and the importance table are written to the shared
     folder.  Test error is the RMSE over the test split.
     """
     out = run_dir(spark, "gbt_price_model")
-    ft = feature_table_frame(spark, root).filter(F.col("price_kes").isNotNull())
+    ft = (feature_table_frame(spark, root).filter(F.col("price_kes").isNotNull())
+          .withColumn("epoch", D.epoch_seconds("timestamp")))
     feats = model_features(ft)
     data = (ft.select("guid", F.col("price_kes").alias("label"), *[F.col(c).cast("double").alias(c) for c in feats])
               .fillna(0.0, subset=feats).withColumn("split", split_column()))
     data = data.checkpoint(eager=True)
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features"),
-                            GBTRegressor(featuresCol="features", labelCol="label", **GBT_PARAMS)])
-    model = pipe.fit(train)
+    model = _gbt(feats, choose_min_leaf(train, feats)).fit(train)
     model.write().overwrite().save(f"{out}/model")
-    pred = model.transform(test)
-    rmse = pred.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)))).first()[0]
+    rmse = _rmse(model.transform(test))
     imp = model.stages[-1].featureImportances.toArray().tolist()
     table = spark.createDataFrame(list(zip(feats, [float(x) for x in imp])), "feature string, importance double")
-    top = (table.orderBy(F.col("importance").desc(), F.col("feature")).limit(TOP_FEATURES)
-                .withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature"))))
-                .withColumn("test_rmse", F.lit(float(rmse))))
+    # The importance table has one row per feature (a schema-sized frame).
+    top = (table.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("feature"))))
+                .filter(F.col("rank") <= TOP_FEATURES)
+                .withColumn("test_rmse", F.lit(rmse).cast("double")))
     top = top.select("feature", "importance", F.col("rank").cast("int"), "test_rmse")
     top.coalesce(1).write.mode("overwrite").parquet(f"{out}/importance")
     return spark.read.parquet(f"{out}/importance")
