@@ -22,7 +22,7 @@ from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.cdx import cdx_rows, url_key
 from tidemark.sources.payloads import ITEM_COLUMNS, LISTING_COLUMNS, item_rows, listing_rows
 from tidemark.sources.sinks import append_new_rows
-from tidemark.sources.tables import bounded_broadcast, read_table
+from tidemark.sources.tables import bounded_broadcast, read_table, zoned_timestamps
 
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def committed_bodies(spark: SparkSession, root: str) -> DataFrame:
     bodies = read_table(spark, root, "bodies").select("key", "fetched_at")
     parsed = read_table(spark, root, "cc_rows").select(F.col("bodyhash").alias("key")).distinct()
     ok = committed_keys(read_table(spark, root, "fetch_journal"))
-    return bodies.join(ok, "key", "left_semi").join(parsed, "key", "left_anti")
+    return zoned_timestamps(bodies.join(ok, "key", "left_semi").join(parsed, "key", "left_anti"))
 
 
 COMMITTED_BODIES_SQL = """

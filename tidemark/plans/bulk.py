@@ -24,7 +24,7 @@ from tidemark.operators.merge import (RICH_ATTRIBUTES, capture_dates_both, last_
                                       merge_sources)
 from tidemark.operators.profile import one_row
 from tidemark.session import run_dir
-from tidemark.sources.tables import bounded_broadcast, read_table
+from tidemark.sources.tables import bounded_broadcast, read_table, zoned_timestamps
 
 # ---------------------------------------------------------------------------
 # SQL building blocks for the DuckDB statements below.
@@ -71,7 +71,7 @@ def capture_date_parse(spark: SparkSession, root: str) -> DataFrame:
     """Capture stamps of every bulk row read as date and timestamp."""
     cc = read_table(spark, root, "cc_rows")
     t = D.capture_time("capture_ts", date_only=True)
-    return cc.select("capture_ts", t.cast("date").alias("capture_date"), t.alias("capture_time"))
+    return zoned_timestamps(cc.select("capture_ts", t.cast("date").alias("capture_date"), t.alias("capture_time")))
 
 
 CAPTURE_DATE_PARSE_SQL = f"""

@@ -26,7 +26,7 @@ from tidemark.operators.quantiles import exact_quantiles
 from tidemark.plans.records import canonical_listings
 from tidemark.session import run_dir
 from tidemark.sources.sinks import export_table, write_document, write_json_lines, write_lines
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, zoned_timestamps
 
 TRAIN_SHARE = 80
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.1, "lossType": "squared", "seed": 42}
@@ -61,7 +61,7 @@ def split_column(guid: str = "guid"):
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     """Seeded, order-free 80/20 split of observations by listing id hash."""
     lr = read_table(spark, root, "listing_records")
-    return lr.select("guid", "timestamp", split_column().alias("split"))
+    return zoned_timestamps(lr.select("guid", "timestamp", split_column().alias("split")))
 
 
 TRAIN_TEST_SPLIT_SQL = """
@@ -184,7 +184,7 @@ def v1_feature_table(spark: SparkSession, root: str) -> DataFrame:
     write_document(spark, meta, f"{out}/metadata")
     report = statistics_lines(table)
     write_lines(report.select(F.concat_ws("\t", "section", "name", "value")), f"{out}/report")
-    return table
+    return zoned_timestamps(table)
 
 
 def statistics_report(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +300,7 @@ def export_sample(spark: SparkSession, root: str) -> DataFrame:
     canon = canonical_listings(read_table(spark, root, "listing_records"))
     sample = canon.select("guid", "title", "price_original", "currency", "timestamp").orderBy("guid").limit(SAMPLE_ROWS)
     write_json_lines(sample, f"{out}/sample")
-    return spark.read.schema(sample.schema).json(f"{out}/sample")
+    return zoned_timestamps(spark.read.schema(sample.schema).json(f"{out}/sample"))
 
 
 EXPORT_SAMPLE_SQL = """

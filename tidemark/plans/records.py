@@ -21,7 +21,7 @@ from tidemark.operators.profile import numeric_summary as _numeric_summary
 from tidemark.operators.profile import one_row, value_counts
 from tidemark.operators.quantiles import exact_quantiles
 from tidemark.operators.ranking import rank_small
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, zoned_timestamps
 
 ENCODED_COLUMNS = ["category", "subcategory", "domain", "currency", "crawl_source"]
 
@@ -45,7 +45,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     """Weekend flag, hour, weekday, month, quarter, season and epoch seconds
     of every observation time (UTC)."""
     lr = _records(spark, root)
-    return lr.select("guid", "timestamp", *FE.calendar_columns("timestamp"))
+    return zoned_timestamps(lr.select("guid", "timestamp", *FE.calendar_columns("timestamp")))
 
 
 CALENDAR_FEATURES_SQL = f"""
@@ -275,8 +275,8 @@ def days_listed_v1(spark: SparkSession, root: str) -> DataFrame:
     """Whole days since each listing's first observation, on every row."""
     lr = _records(spark, root).filter(F.col("timestamp").isNotNull())
     j = FE.group_min(lr, "guid", "timestamp", "first_seen")
-    return j.select("guid", "timestamp", "first_seen",
-                    D.whole_days(F.col("first_seen"), F.col("timestamp")).alias("days_listed"))
+    return zoned_timestamps(j.select("guid", "timestamp", "first_seen",
+                                     D.whole_days(F.col("first_seen"), F.col("timestamp")).alias("days_listed")))
 
 
 DAYS_LISTED_V1_SQL = """
@@ -289,7 +289,7 @@ FROM (SELECT guid, timestamp, min(timestamp) OVER (PARTITION BY guid) AS first_s
 def days_since_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Days from each observation to the newest one, and a decaying freshness."""
     lr = _records(spark, root).filter(F.col("timestamp").isNotNull())
-    return FE.days_since(lr).select("guid", "timestamp", "days_since_posting", "freshness_score")
+    return zoned_timestamps(FE.days_since(lr).select("guid", "timestamp", "days_since_posting", "freshness_score"))
 
 
 DAYS_SINCE_FRESHNESS_SQL = """
@@ -328,8 +328,8 @@ def dataset_ranges(spark: SparkSession, root: str) -> DataFrame:
     rest = lr.agg(F.count(F.lit(1)).alias("n_rows"), F.min("timestamp").alias("first_ts"),
                   F.max("timestamp").alias("last_ts"))
     out = one_row([rest, doms, cats], ["n_rows", "domains", "categories", "first_ts", "last_ts"])
-    return out.select(F.col("n_rows").cast("bigint"), F.col("domains").cast("bigint"), "categories",
-                      "first_ts", "last_ts")
+    return zoned_timestamps(out.select(F.col("n_rows").cast("bigint"), F.col("domains").cast("bigint"),
+                                       "categories", "first_ts", "last_ts"))
 
 
 DATASET_RANGES_SQL = """
@@ -394,7 +394,7 @@ def canonical_listings(lr: DataFrame) -> DataFrame:
 
 def v1_canonical_listings(spark: SparkSession, root: str) -> DataFrame:
     """The newest observation per listing from older records, with history."""
-    return canonical_listings(_records(spark, root))
+    return zoned_timestamps(canonical_listings(_records(spark, root)))
 
 
 V1_CANONICAL_SQL_CTE = """

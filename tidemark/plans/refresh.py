@@ -19,7 +19,7 @@ from tidemark.session import run_dir
 from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.payloads import item_rows, listing_rows
 from tidemark.sources.sinks import read_if_exists
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, zoned_timestamps
 
 BULK_COLUMNS = ["guid", "title", "price", "capture_ts", "source", "country", "bodyhash", "loaded_at"]
 CHUNKS = 4
@@ -79,4 +79,4 @@ def body_parse_refresh(spark: SparkSession, root: str) -> DataFrame:
     store = f"{run_dir(spark, 'body_parse_refresh')}/rows"
     refresh_bulk_rows(spark, read_table(spark, root, "bodies"), read_table(spark, root, "fetch_journal"),
                       body_metadata(spark, root), read_table(spark, root, "cc_rows"), store)
-    return parsed_rows(spark, store)
+    return zoned_timestamps(parsed_rows(spark, store))

@@ -128,3 +128,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFra
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def zoned_timestamps(df: DataFrame) -> DataFrame:
+    """Present wall-clock (``timestamp_ntz``) output columns as ``timestamp``.
+
+    Jobs compute on wall-clock times so results never depend on the session
+    time zone; at the output the same wall-clock value is typed as a session
+    timestamp, the type readers of the tables expect.
+    """
+    cols = [F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType)
+            else F.col(f.name) for f in df.schema.fields]
+    return df.select(*cols)
