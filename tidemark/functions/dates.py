@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS14 = r"^([0-9]{4})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})([0-9]{2})"
-_ISO_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-_ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
+# Stamp layouts: a pattern that must match at the start, and the (start,
+# length) of the year, month, day[, hour, minute, second] digit fields.
+_DIGITS14 = (r"^[0-9]{14}", ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2)))
+_ISO_TIME = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}",
+             ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)))
+_ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}", ((1, 4), (6, 2), (9, 2)))
+_DIGITS8 = (r"^[0-9]{8}$", ((1, 4), (5, 2), (7, 2)))
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _MICROS_PER_DAY = 86_400_000_000
@@ -22,18 +26,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _parts(t: Column, pattern: str, n: int) -> list[Column]:
-    return [F.regexp_extract(t, pattern, i).try_cast("int") for i in range(1, n + 1)]
-
-
-def _make_ts(t: Column, pattern: str) -> Column:
-    y, mo, d, h, mi, s = _parts(t, pattern, 6)
-    return F.when(t.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
-
-
-def _make_date(t: Column, pattern: str) -> Column:
-    y, mo, d = _parts(t, pattern, 3)
-    return F.when(t.rlike(pattern), F.try_make_timestamp_ntz(y, mo, d, F.lit(0), F.lit(0), F.lit(0)))
+def _stamp(t: Column, layout: tuple) -> Column:
+    """Timestamp of ``t`` in ``layout``; NULL when it does not match or names
+    an impossible calendar value.  Fields are read by position once the
+    pattern has matched, so each row runs one regular expression."""
+    return F.when(t.rlike(layout[0]), _stamp_fields(t, layout))
 
 
 def capture_time(ts: Column | str, date_only: bool = True) -> Column:
@@ -43,13 +40,20 @@ def capture_time(ts: Column | str, date_only: bool = True) -> Column:
     else (when ``date_only``) a leading ``yyyy-MM-dd`` at midnight; else NULL.
     """
     t = F.trim(_c(ts))
-    expr = F.when(t.rlike(_DIGITS14), _make_ts(t, _DIGITS14)) \
-            .when(t.rlike(_ISO_TIME), _make_ts(t, _ISO_TIME))
-    if date_only:
-        expr = expr.when(t.rlike(_ISO_DATE), _make_date(t, _ISO_DATE))
+    layouts = [_DIGITS14, _ISO_TIME] + ([_ISO_DATE] if date_only else [])
+    expr = None
+    for layout in layouts:
+        cond, value = t.rlike(layout[0]), _stamp_fields(t, layout)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr
 
 
+def _stamp_fields(t: Column, layout: tuple) -> Column:
+    fields = [F.substring(t, p, n).try_cast("int") for p, n in layout[1]]
+    fields += [F.lit(0)] * (6 - len(fields))
+    return F.try_make_timestamp_ntz(*fields)
+
+
 def capture_date(ts: Column | str) -> Column:
     """Date of a capture stamp: 14 leading digits or a leading yyyy-MM-dd."""
     return capture_time(ts, date_only=True).cast("date")
@@ -58,19 +62,17 @@ def capture_date(ts: Column | str) -> Column:
 def iso_date_prefix(text: Column | str) -> Column:
     """Date of the first 10 characters when they are a valid yyyy-MM-dd."""
     t = F.substring(_c(text), 1, 10)
-    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), _make_date(t, _ISO_DATE)).cast("date")
+    return _stamp(t, _ISO_DATE).cast("date")
 
 
 def ts14_date(ts: Column | str) -> Column:
     """Date of the first 8 characters of a 14-digit stamp as yyyyMMdd."""
-    t = F.substring(_c(ts), 1, 8)
-    pat = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-    return F.when(t.rlike(pat), _make_date(t, pat)).cast("date")
+    return _stamp(F.substring(_c(ts), 1, 8), _DIGITS8).cast("date")
 
 
 def text_timestamp(ts: Column | str) -> Column:
     """ISO text with 'T' or blank separator as a timestamp."""
-    return _make_ts(F.trim(_c(ts)), _ISO_TIME)
+    return _stamp(F.trim(_c(ts)), _ISO_TIME)
 
 
 def micros_between(start: Column, end: Column) -> Column:

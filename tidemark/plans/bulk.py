@@ -20,8 +20,9 @@ from tidemark.functions import price as P
 from tidemark.functions.text import missing_text, nonempty
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.history import HISTORY_COLUMNS, bulk_captures, history_state, finish_history, price_history
-from tidemark.operators.merge import (RICH_ATTRIBUTES, capture_dates_both, last_nonempty_attributes as _lna,
-                                      merge_sources)
+from tidemark.operators.merge import (DEFAULT_COUNTRY, RICH_ATTRIBUTES, capture_dates_both, merge_sources,
+                                      merged_state)
+from tidemark.operators.merge import last_nonempty_attributes as _lna
 from tidemark.operators.profile import one_row
 from tidemark.session import run_dir
 from tidemark.sources.tables import bounded_broadcast, read_table, zoned_timestamps
@@ -400,19 +401,11 @@ def merged_listings(cc: DataFrame, wb: DataFrame, host_countries: DataFrame, fx:
     Phone numbers are not exported in clear: the column holds a SHA-256 of
     the digits so listings of one seller can still be grouped.
     """
-    rich_caps = (wb.select(F.trim("guid").alias("guid"), D.capture_time("capture_ts", False).alias("t"),
-                           P.price_amount("price").alias("price"), F.lit("").alias("bodyhash"))
-                   .filter(F.col("guid") != "").withColumn("d", F.col("t").cast("date")))
-    caps = bulk_captures(cc).unionByName(rich_caps)
-    hist = finish_history(history_state(caps))
-    ids = merge_sources(cc, wb)
-    attrs = _lna(wb, RICH_ATTRIBUTES + ["price"]).drop("title")
-    bulk_price = (cc.withColumn("_g", F.trim("guid")).filter((F.col("_g") != "") & nonempty("price").isNotNull())
-                    .groupBy(F.col("_g").alias("guid"))
-                    .agg(F.max(F.struct(D.capture_time("capture_ts", False).alias("t"),
-                                        F.col("price").alias("v")))["v"].alias("cc_price")))
-    j = (ids.join(hist, "guid", "left").join(attrs, "guid", "left").join(bulk_price, "guid", "left")
-            .withColumn("price", F.coalesce("price", "cc_price")))
+    state = merged_state(cc, wb, RICH_ATTRIBUTES)
+    j = finish_history(state, ["source_cc", "source_wayback", *[a for a in RICH_ATTRIBUTES if a != "title"]]
+                       + [F.coalesce("wb_title", "cc_title").alias("title"),
+                          F.coalesce("wb_country", "cc_country", F.lit(DEFAULT_COUNTRY)).alias("country"),
+                          F.coalesce("wb_price", "cc_price").alias("price")])
     j = normalize_currency(j, host_countries, fx)
     digits = F.regexp_replace("phone", "[^0-9]", "")
     n_img = F.coalesce(F.size(F.filter(F.split("image_urls", ";"), lambda s: s != "")), F.lit(0)).cast("int")

@@ -11,14 +11,12 @@ over the raw tables; the tests compare both.
 
 from __future__ import annotations
 
-import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import keys as K
 from tidemark.functions import urls as U
-from tidemark.operators.dedup import keep_first
 from tidemark.operators.ranking import global_row_number, top_k_per_group
 from tidemark.session import run_dir
 from tidemark.sources.tables import bounded_broadcast, read_table
@@ -100,21 +98,64 @@ MANIFEST_COLUMNS = ["key", "bucket", "cls", "url", "timestamp", "mime", "filenam
                     "length", "coll"]
 
 
+_KEPT_FIELDS = ["key", "cls", "mime", "filename", "offset", "length", "coll"]
+
+
+def capture_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Index records reduced to one row per manifest entry plus counter rows.
+
+    Records with a file location and a non-junk class are grouped by (url,
+    timestamp) and keep the capture with the smallest key; junk records and
+    records without a file collapse to one group each (NULL url and
+    timestamp).  Every group carries its record count, so the manifest and
+    its counters come from one scan and one shuffle.
+    """
+    ir = classified_records(spark, root)
+    kind = (F.when(F.col("filename").isNull(), F.lit("no_file"))
+             .when(F.col("cls") == "junk", F.lit("junk")).otherwise(F.lit("kept")))
+    rows = (ir.withColumn("kind", kind)
+              .withColumn("key", K.capture_key("filename", "offset", "length"))
+              .withColumn("mime", U.effective_mime("mime", "mime_detected")))
+    best = F.when(F.col("kind") == "kept", F.struct(*[F.col(c) for c in _KEPT_FIELDS]))
+    return (rows.groupBy("kind",
+                         F.when(F.col("kind") == "kept", F.col("url")).alias("url"),
+                         F.when(F.col("kind") == "kept", F.col("timestamp")).alias("timestamp"))
+                .agg(F.count(F.lit(1)).alias("records"), F.min(best).alias("_r")))
+
+
+def manifest_of(groups: DataFrame) -> DataFrame:
+    kept = groups.filter(F.col("kind") == "kept")
+    return (kept.select("url", "timestamp", *[F.col(f"_r.{c}").alias(c) for c in _KEPT_FIELDS])
+                .withColumn("bucket", K.key_bucket("key")).select(*MANIFEST_COLUMNS))
+
+
+def counters_of(groups: DataFrame) -> DataFrame:
+    """kept / junk / duplicate / no-file counts from ``capture_groups``."""
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("records"))), F.lit(0))
+    s = groups.agg(total("junk").alias("junk"), F.count_if(F.col("kind") == "kept").alias("kept"),
+                   total("kept").alias("_other"), total("no_file").alias("no_file"))
+    return s.select(
+        (F.col("junk") + F.col("_other")).cast("bigint").alias("total"),
+        F.col("kept").cast("bigint").alias("kept"),
+        F.col("junk").cast("bigint").alias("junk"),
+        (F.col("_other") - F.col("kept")).cast("bigint").alias("dup"),
+        F.col("no_file").cast("bigint").alias("no_file"),
+    )
+
+
 def manifest_frame(spark: SparkSession, root: str) -> DataFrame:
     """The capture manifest as a lazy plan (see ``capture_manifest``)."""
-    rows = (classified_records(spark, root)
-            .filter(F.col("filename").isNotNull() & (F.col("cls") != "junk"))
-            .withColumn("key", K.capture_key("filename", "offset", "length"))
-            .withColumn("mime", U.effective_mime("mime", "mime_detected")))
-    kept = keep_first(rows, ["url", "timestamp"], ["key"],
-                      ["key", "cls", "mime", "filename", "offset", "length", "coll"])
-    return kept.withColumn("bucket", K.key_bucket("key")).select(*MANIFEST_COLUMNS)
+    return manifest_of(capture_groups(spark, root))
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Write the manifest with one folder per fetch bucket."""
-    (manifest.repartition("bucket").write.mode("overwrite")
-             .partitionBy("bucket").parquet(path))
+    """Write the manifest with one folder per fetch bucket.
+
+    Every task writes its share of each bucket, so no bucket is funnelled
+    through a single task whatever the input size.
+    """
+    manifest.write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 
 def capture_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -122,13 +163,13 @@ def capture_manifest(spark: SparkSession, root: str) -> DataFrame:
 
     Junk captures are dropped, then one capture is kept per (url, timestamp):
     the one with the smallest key, so the result does not depend on row order.
-    The counters (kept, junk, duplicates) are written as JSON beside it.
+    The grouped records are checkpointed once; the manifest and the counters
+    (kept, junk, duplicates) are both written from them.
     """
     out = run_dir(spark, "capture_manifest")
-    write_manifest(manifest_frame(spark, root), f"{out}/manifest")
-    counters = partition_counters(spark, root).first().asDict()
-    spark.createDataFrame([(json.dumps(counters),)], "value string") \
-         .coalesce(1).write.mode("overwrite").text(f"{out}/counters")
+    groups = capture_groups(spark, root).checkpoint(eager=True)
+    write_manifest(manifest_of(groups), f"{out}/manifest")
+    counters_of(groups).coalesce(1).write.mode("overwrite").json(f"{out}/counters")
     return spark.read.parquet(f"{out}/manifest").select(*MANIFEST_COLUMNS) \
                 .withColumn("bucket", F.col("bucket").cast("int"))
 
@@ -146,27 +187,7 @@ BUCKET_COUNTS_SQL = "WITH " + MANIFEST_CTE + "SELECT bucket, count(*) AS n FROM
 
 def partition_counters(spark: SparkSession, root: str) -> DataFrame:
     """Records kept, dropped as junk, dropped as duplicates, and without file."""
-    ir = classified_records(spark, root)
-    kind = (F.when(F.col("filename").isNull(), F.lit("no_file"))
-             .when(F.col("cls") == "junk", F.lit("junk")).otherwise(F.lit("other")))
-    # Non-kept kinds get a NULL grouping key so they collapse to one group each.
-    g = (ir.select(kind.alias("kind"),
-                   F.when(kind == "other", F.col("url")).alias("url"),
-                   F.when(kind == "other", F.col("timestamp")).alias("timestamp"))
-           .groupBy("kind", "url", "timestamp").agg(F.count(F.lit(1)).alias("c")))
-    s = g.agg(
-        F.coalesce(F.sum(F.when(F.col("kind") == "junk", F.col("c"))), F.lit(0)).alias("junk"),
-        F.count_if(F.col("kind") == "other").alias("kept"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "other", F.col("c"))), F.lit(0)).alias("_other"),
-        F.coalesce(F.sum(F.when(F.col("kind") == "no_file", F.col("c"))), F.lit(0)).alias("no_file"),
-    )
-    return s.select(
-        (F.col("junk") + F.col("_other")).cast("bigint").alias("total"),
-        F.col("kept").cast("bigint").alias("kept"),
-        F.col("junk").cast("bigint").alias("junk"),
-        (F.col("_other") - F.col("kept")).cast("bigint").alias("dup"),
-        F.col("no_file").cast("bigint").alias("no_file"),
-    )
+    return counters_of(capture_groups(spark, root))
 
 
 PARTITION_COUNTERS_SQL = "WITH " + CLASSIFIED_CTE + r"""
