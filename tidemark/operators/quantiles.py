@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 _ONE = "_all"
 
 
@@ -34,7 +36,11 @@ def exact_quantiles(df: DataFrame, group: list[str], value: str, probs: dict[str
                   .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k) for k in keys] + [F.col(value)]
-    ranged = counts.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    # Checkpointed so every branch below sees the same range boundaries and
+    # partition ids, however often the plan is evaluated or retried.
+    shared_dir(spark)
+    ranged = (counts.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+                    .checkpoint(eager=True))
     # Running count inside one range partition and group: bounded by the
     # partition size, never by the group size.
     local_w = (Window.partitionBy("_pid", *keys).orderBy(value)
