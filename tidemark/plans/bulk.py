@@ -422,3 +422,57 @@ def merge_listings(spark: SparkSession, root: str) -> DataFrame:
     """The merged listing table of bulk and rich rows."""
     return merged_listings(read_table(spark, root, "cc_rows"), read_table(spark, root, "wb_rows"),
                            read_table(spark, root, "host_countries"), read_table(spark, root, "fx_rates"))
+
+
+def touched_guids(*batches: DataFrame) -> DataFrame:
+    """Distinct trimmed, non-empty listing ids of newly loaded rows."""
+    ids = [b.select(F.trim("guid").alias("guid")) for b in batches]
+    out = ids[0]
+    for i in ids[1:]:
+        out = out.unionByName(i)
+    return out.filter(F.col("guid") != "").distinct()
+
+
+def refresh_merged(merged: DataFrame, cc: DataFrame, wb: DataFrame, new_cc: DataFrame, new_wb: DataFrame,
+                   host_countries: DataFrame, fx: DataFrame) -> DataFrame:
+    """The merged listing table after new bulk / rich rows arrive.
+
+    ``cc`` and ``wb`` hold every row stored so far (new ones included);
+    ``merged`` is the table before the new rows.  Only listings the new rows
+    touch are merged again, from all of their rows; every other listing keeps
+    its stored row.  The result equals a full merge of all rows, at the cost
+    of the touched listings only.
+    """
+    touched = touched_guids(new_cc, new_wb)
+
+    def of_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, F.trim(rows["guid"]) == touched["guid"], "left_semi")
+
+    fresh = merged_listings(of_touched(cc), of_touched(wb), host_countries, fx)
+    kept = merged.join(touched, "guid", "left_anti")
+    return kept.unionByName(fresh.select(*merged.columns))
+
+
+CAPTURE_UNION_COLUMNS = ["guid", "title", "price", "capture_ts", "country", "source", "origin", "loaded_at"]
+
+
+def tagged_captures(cc: DataFrame, wb: DataFrame) -> DataFrame:
+    """Bulk and rich rows as one capture table with lineage: the row's own
+    source (page kind or payload kind) and its origin stage (bulk or rich).
+    The listing id is trimmed; every row is kept."""
+    def tag(df: DataFrame, origin: str) -> DataFrame:
+        return df.select(F.trim("guid").alias("guid"), "title", "price", "capture_ts", "country", "source",
+                         F.lit(origin).alias("origin"), "loaded_at")
+    return tag(cc, "bulk").unionByName(tag(wb, "rich"))
+
+
+def source_union_tagged(spark: SparkSession, root: str) -> DataFrame:
+    """All bulk and rich listing rows in one table with lineage tags."""
+    return zoned_timestamps(tagged_captures(read_table(spark, root, "cc_rows"), read_table(spark, root, "wb_rows")))
+
+
+SOURCE_UNION_TAGGED_SQL = """
+SELECT trim(guid) AS guid, title, price, capture_ts, country, source, 'bulk' AS origin, loaded_at FROM cc_rows
+UNION ALL
+SELECT trim(guid) AS guid, title, price, capture_ts, country, source, 'rich' AS origin, loaded_at FROM wb_rows
+"""
