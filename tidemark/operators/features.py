@@ -16,7 +16,8 @@ from tidemark.functions import dates as D
 from tidemark.functions import price as P
 from tidemark.functions.text import word_count
 from tidemark.operators.quantiles import exact_quantiles
-from tidemark.sources.tables import bounded_broadcast
+from tidemark.session import shared_dir
+from tidemark.sources.tables import LOOKUP_MAX_ROWS, bounded_broadcast
 
 # Location names that mark the capital and the other major cities.
 CAPITAL_CITIES = ("nairobi",)
@@ -101,17 +102,22 @@ def popularity(rows: DataFrame, weights: DataFrame) -> DataFrame:
 def encode_many(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``<column>_encoded`` for several columns from one code table.
 
-    The distinct (column, value) pairs are gathered in one pass and ranked
-    per column; each column then joins its slice of that small table.
+    The distinct (column, value) pairs are gathered in one pass, ranked per
+    column and checkpointed; each column then joins its slice of that table.
+    The slices are broadcast when the whole table is within the lookup bound
+    (so the rows are not shuffled once per column), else the joins shuffle.
     """
+    shared_dir(rows.sparkSession)
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
                                 for c in columns]))
     vals = rows.select(pairs.alias("p")).select("p.*").filter(F.col("value").isNotNull()).distinct()
     codes = vals.withColumn("code", (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1)
-                            .cast("int"))
+                            .cast("int")).checkpoint(eager=True)
+    small = codes.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS
     out = rows
     for c in columns:
         cc = codes.filter(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
+        cc = F.broadcast(cc) if small else cc
         out = (out.join(cc, out[c].cast("string") == cc[f"_v_{c}"], "left")
                   .withColumn(f"{c}_encoded", F.coalesce(f"_c_{c}", F.lit(-1)).cast("int"))
                   .drop(f"_v_{c}", f"_c_{c}"))
