@@ -50,6 +50,22 @@ def test_merge_keeps_every_id_once(spark):
     assert m.filter((F.col("source_cc") == 0) & (F.col("source_wayback") == 0)).count() == 0
 
 
+def test_merged_table_agrees_with_its_parts(spark):
+    """One row per listing id; ids and flags equal the source merge; listings
+    seen only in bulk rows carry exactly the bulk price history."""
+    m = bulk.merge_listings(spark, sf_dir())
+    flags = bulk.merge_sources_flags(spark, sf_dir())
+    assert len(m.columns) == 32
+    assert m.count() == m.select("guid").distinct().count()
+    _same(flags.select("guid", "title", "country", "source_cc", "source_wayback"),
+          m.select("guid", "title", "country", "source_cc", "source_wayback"))
+    hist_cols = ["guid", "first_seen", "last_seen", "capture_count", "price_first", "price_last", "price_min",
+                 "price_max", "price_delta", "price_pct_change", "relative_price"]
+    bulk_only = m.filter(F.col("source_wayback") == 0).select(*hist_cols)
+    hist = bulk.listing_price_history(spark, sf_dir()).join(bulk_only.select("guid"), "guid", "left_semi")
+    _same(bulk_only, hist.select(*hist_cols))
+
+
 def test_label_codes_are_dense(spark):
     codes = records.label_encode(spark, sf_dir()).filter(F.col("value").isNotNull())
     for r in codes.groupBy("column").agg(F.min("code"), F.max("code"), F.count("*")).collect():
