@@ -9,6 +9,8 @@ the chunk in flight and a restart skips every body already written.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +66,10 @@ def refresh_bulk_rows(spark: SparkSession, bodies: DataFrame, journal: DataFrame
         markers = dec.select(F.lit(None).cast("string").alias("guid"), F.lit(None).cast("string").alias("title"),
                              F.lit(None).cast("string").alias("price"), F.col("timestamp").alias("capture_ts"),
                              F.lit("marker").alias("source"), "country", F.col("key").alias("bodyhash"))
-        out = rows.unionByName(markers).withColumn("loaded_at", F.localtimestamp())
+        # One load time per commit, fixed before the write: a retried task
+        # stamps its rows like every other task of the commit.
+        loaded = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+        out = rows.unionByName(markers).withColumn("loaded_at", F.lit(loaded).cast("timestamp_ntz"))
         out.write.mode("append").parquet(store)
         parsed += n
     return parsed
