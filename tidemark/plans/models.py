@@ -196,6 +196,8 @@ def statistics_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_role(name: str, dtype: str) -> str:
+    """identifier, target, temporal or text by name; else encoded for codes,
+    numeric for numbers, and text for the remaining (label) strings."""
     for role, cols in ROLES.items():
         if name in cols:
             return role
@@ -203,7 +205,7 @@ def column_role(name: str, dtype: str) -> str:
         return "encoded"
     if dtype in ("int", "bigint", "double", "float"):
         return "numeric"
-    return "categorical"
+    return "text"
 
 
 def feature_manifest(spark: SparkSession, root: str) -> DataFrame:
