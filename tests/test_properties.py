@@ -66,6 +66,13 @@ def test_merged_table_agrees_with_its_parts(spark):
     _same(bulk_only, hist.select(*hist_cols))
 
 
+def test_merged_days_agree_with_days_listed(spark):
+    for folder in ("sf0.01", "odd"):
+        cols = ["guid", "first_seen", "last_seen", "days_listed"]
+        _same(bulk.days_listed_merged(spark, sf_dir(folder)).select(*cols),
+              bulk.merge_listings(spark, sf_dir(folder)).select(*cols))
+
+
 def test_label_codes_are_dense(spark):
     codes = records.label_encode(spark, sf_dir()).filter(F.col("value").isNotNull())
     for r in codes.groupBy("column").agg(F.min("code"), F.max("code"), F.count("*")).collect():
