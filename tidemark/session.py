@@ -26,6 +26,9 @@ def build_session(master: str | None = None, app: str = "tidemark",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Archived bodies are tens of kilobytes each: keep Arrow batches sent
+        # to the body decoder near a thousand rows (tens of MB per batch).
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
