@@ -49,6 +49,15 @@ def test_capture_time_formats(spark):
     assert _one(spark, ["2024-01-15"], D.capture_time("x", date_only=False)) == [None]
 
 
+def test_capture_date_from_parsed_time(spark):
+    vals = ["20240115123456", "2024-01-15T10:00:00Z", "2024-01-15 10:00:00", "2024-01-15", "2024-01-15T25:00:00",
+            "20241345123456", "2024-02-30", "2024", "", "None", None, " 2024-01-15 "]
+    df = spark.createDataFrame([(v,) for v in vals], "x string")
+    t = D.capture_time("x", date_only=False)
+    rows = df.select(D.capture_date("x").alias("a"), D.capture_date_of("x", t).alias("b")).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
+
+
 def test_whole_and_calendar_days(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 23), dt.datetime(2024, 1, 2, 1))], "a timestamp_ntz, b timestamp_ntz")
     r = df.select(D.whole_days(F.col("a"), F.col("b")), F.datediff(F.col("b").cast("date"), F.col("a").cast("date"))).first()

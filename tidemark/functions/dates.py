@@ -54,6 +54,18 @@ def _stamp_fields(t: Column, layout: tuple) -> Column:
     return F.try_make_timestamp_ntz(*fields)
 
 
+def capture_date_of(ts: Column | str, t: Column) -> Column:
+    """``capture_date(ts)`` given ``t = capture_time(ts, date_only=False)``.
+
+    The full stamp is parsed once: a stamp of the 14-digit or ISO time layout
+    gives the date of ``t`` (NULL when ``t`` is); only other stamps are read
+    as a bare leading yyyy-MM-dd.
+    """
+    x = F.trim(_c(ts))
+    timed = x.rlike(_DIGITS14[0]) | x.rlike(_ISO_TIME[0])
+    return F.when(timed, t.cast("date")).otherwise(_stamp(x, _ISO_DATE).cast("date"))
+
+
 def capture_date(ts: Column | str) -> Column:
     """Date of a capture stamp: 14 leading digits or a leading yyyy-MM-dd."""
     return capture_time(ts, date_only=True).cast("date")
