@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from tidemark.plans.captures import pairs_to_collect
 from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.files import (INDEX_FIELDS, read_body_files, read_index_files, read_row_files,
                                     write_row_files)
@@ -92,3 +93,15 @@ def test_body_files_decode_like_table(spark):
                                                                                           "text")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert files.filter(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_pairs_to_collect_skips_collected(spark):
+    index = read_table(spark, sf_dir("sf0.001"), "index_records")
+    have = index.select(F.regexp_extract("url", "://([^/:?#]*)", 1).alias("h"), "coll").distinct().first()
+    host = have["h"].lower().removeprefix("www.")
+    # Made-up request: one pair already collected (asked with another spelling), two new ones.
+    requested = spark.createDataFrame(
+        [("WWW." + host.upper(), have["coll"]), (host, "ARC-1999-01"), ("new-host.example", have["coll"])],
+        "host string, coll string")
+    got = sorted((r["host"], r["coll"]) for r in pairs_to_collect(requested, index).collect())
+    assert got == sorted([(host, "ARC-1999-01"), ("new-host.example", have["coll"])])

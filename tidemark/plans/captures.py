@@ -385,3 +385,19 @@ SELECT key, cls, url, coll,
                                    timestamp DESC NULLS LAST, key) AS rank
 FROM todo
 """
+
+
+def pairs_to_collect(requested: DataFrame, index: DataFrame) -> DataFrame:
+    """(host, coll) pairs of ``requested`` that have no record in ``index`` yet.
+
+    A collection run asks a crawl index for the captures of several hosts in
+    several crawls; pairs already present in the collected records are
+    skipped.  Hosts compare lower-cased and without a leading ``www.``.  The
+    collected side is reduced to its distinct pairs before the anti join.
+    """
+    def bare(host: Column) -> Column:
+        return F.regexp_replace(F.lower(F.trim(host)), r"^www\.", "")
+
+    have = index.select(U.url_host_no_www("url").alias("_h"), F.col("coll").alias("_c")).distinct()
+    want = requested.withColumn("_h", bare(F.col("host"))).withColumn("_c", F.col("coll"))
+    return want.join(have, ["_h", "_c"], "left_anti").drop("_h", "_c")
