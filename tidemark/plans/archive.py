@@ -149,6 +149,34 @@ FROM f GROUP BY cls
 """
 
 
+def fetch_retry_list(spark: SparkSession, root: str) -> DataFrame:
+    """Capture keys never fetched successfully, with their attempt count and
+    latest attempt (newest time first, untimed last, ties by status, class
+    and URL), so failed and skipped fetches are retried rather than lost."""
+    journal = read_table(spark, root, "fetch_journal")
+    ts = D.text_timestamp("ts")
+    neg = -D.micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
+    latest = F.min(F.struct(ts.isNull().alias("a"), neg.alias("b"), F.col("status").alias("c"),
+                            F.col("cls").alias("d"), F.col("url").alias("e"), ts.alias("t")))
+    per_key = journal.groupBy("key").agg(F.count(F.lit(1)).alias("attempts"),
+                                         F.max((F.col("status") == "ok").cast("int")).alias("_ok"),
+                                         latest.alias("_l"))
+    out = per_key.filter(F.col("_ok") == 0).select(
+        "key", F.col("_l.d").alias("cls"), F.col("_l.e").alias("url"), F.col("attempts").cast("bigint"),
+        F.col("_l.c").alias("last_status"), F.col("_l.t").alias("last_attempt"))
+    return zoned_timestamps(out)
+
+
+_LATEST_ATTEMPT = "(t IS NULL, -epoch_us(t), status, cls, url)"
+
+FETCH_RETRY_LIST_SQL = f"""
+WITH j AS (SELECT *, try_strptime(replace(trim(ts), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS t FROM fetch_journal)
+SELECT key, arg_min(cls, {_LATEST_ATTEMPT}) AS cls, arg_min(url, {_LATEST_ATTEMPT}) AS url, count(*) AS attempts,
+       arg_min(status, {_LATEST_ATTEMPT}) AS last_status, arg_min(t, {_LATEST_ATTEMPT}) AS last_attempt
+FROM j GROUP BY key HAVING count(*) FILTER (WHERE status = 'ok') = 0
+"""
+
+
 def cdx_capture_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per capture listed on the archived CDX answer pages."""
     return cdx_rows(read_table(spark, root, "cdx_pages"))
