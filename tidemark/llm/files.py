@@ -19,7 +19,7 @@ def write_file(folder: str, suffix: str, content: bytes) -> str:
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    with store.open_output_stream(f"{path}/{name}") as out:
+    with store.open_output_stream(f"{path}/{name}", compression=None) as out:
         out.write(content)
     return name
 
