@@ -51,7 +51,8 @@ def build_archive(records: list[bytes], dictionary_bytes: int = 1 << 16, sample_
         sample.append(r)
         size += len(r)
     try:
-        dictionary = zstandard.train_dictionary(min(dictionary_bytes, size // 10), sample)
+        # Segment sizes are given, so that training does not search for the best ones.
+        dictionary = zstandard.train_dictionary(min(dictionary_bytes, size // 10), sample, k=256, d=8)
     except (zstandard.ZstdError, ValueError):
         dictionary = None  # too few records to learn from: an archive may go without
     packer = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=True)
