@@ -13,6 +13,7 @@ import hashlib
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -125,7 +126,7 @@ class PieceEncoder:
         # A line starts without a blank: the piece of the blank that the library puts first is dropped.
         each = [ids[1:] if w[:1] == "\n" else ids for w, ids in zip(words, self.library.encode(words, num_threads=1))]
         lengths = np.fromiter(map(len, each), np.int64, len(each))
-        return np.fromiter((i for e in each for i in e), np.int32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(each), np.int32, int(lengths.sum())), lengths
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""

@@ -43,7 +43,7 @@ def _left_to_right(at: np.ndarray) -> np.ndarray:
     return at[(np.arange(len(at)) - run) % 2 == 0]
 
 
-def compress(ids: np.ndarray, passes: int = 5, uses: int = 16, symbols: int = 1 << 16) -> Grammar:
+def compress(ids: np.ndarray, passes: int = 3, uses: int = 16, symbols: int = 1 << 16) -> Grammar:
     """Build the grammar of ``ids``: at most ``passes`` passes, rules of ``uses`` uses at least, ``symbols`` in all
     (more only if the ids alone are more)."""
     seen = np.zeros(int(ids.max()) + 1 if len(ids) else 0, bool)

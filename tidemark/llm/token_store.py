@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,7 +35,7 @@ MAGIC = b"TIDS0001"
 TOKENS_PER_FILE = 2_000_000
 
 # Words of plain letters, with the marks that often follow them.
-PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:|]*)")
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:|]*)")
 # Blank to str.split but not to a tokenizer's \s.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -60,7 +61,6 @@ class WordTokenizer:
         vocabulary = self.full.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.letters: dict[str, tuple[int, ...]] = {}
         self.words = WordIds(self._encode_words)
 
     def _encode_full(self, texts: list[str]) -> list[list[int]]:
@@ -75,16 +75,17 @@ class WordTokenizer:
         return found
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [PLAIN.fullmatch(w.lower()) if w.isascii() or max(w) <= "ÿ" else None for w in words]
-        stems = list({p[1] for p in parts if p})
-        marks = list({p[2] for p in parts if p and p[2]})
+        match = PLAIN.fullmatch
+        parts = [m.groups() if (m := match(w)) else None for w in words]
+        stems = list({p[0].lower() for p in parts if p})
+        marks = list({p[1] for p in parts if p and p[1]})
         others = [w for w, p in zip(words, parts) if not p]
         ids = dict(zip(stems, self._encode_plain(stems)))
-        tails = dict(zip(marks, self._encode_full(marks))) | {"": []}
+        tails = dict(zip(marks, self._encode_full(marks)))
         rest = dict(zip(others, self._encode_full(others)))
-        each = [ids[p[1]] + tails[p[2]] if p else rest[w] for w, p in zip(words, parts)]
+        each = [(ids[p[0].lower()] + tails[p[1]] if p[1] else ids[p[0].lower()]) if p else rest[w] for w, p in zip(words, parts)]
         lengths = np.fromiter(map(len, each), np.int64, len(each))
-        return np.fromiter((i for e in each for i in e), np.int32, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(each), np.int32, int(lengths.sum())), lengths
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts joined, and the number of ids of each text."""
