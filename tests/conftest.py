@@ -5,7 +5,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -13,14 +12,6 @@ import pytest
 from tidemark.session import build_session
 
 
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(name: str = "sf0.01") -> str:
-    return os.path.join(data_dir(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[4]", "tidemark-tests", shuffle_partitions=8,

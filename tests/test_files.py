@@ -13,7 +13,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from tidemark.plans.captures import pairs_to_collect
 from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.files import (INDEX_FIELDS, read_body_files, read_index_files, read_row_files,

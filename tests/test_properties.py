@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from oracle import rows_of
 from tidemark.operators.dedup import keep_first
 from tidemark.operators.history import bulk_captures, finish_history, history_state, merge_states, price_history

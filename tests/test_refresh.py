@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from table_folders import sf_dir
 from tidemark.functions import keys as K
 from tidemark.plans.archive import body_metadata, committed_keys
 from tidemark.plans.refresh import BULK_COLUMNS, parsed_rows, refresh_bulk_rows

@@ -71,6 +71,19 @@ def capture_date(ts: Column | str) -> Column:
     return capture_time(ts, date_only=True).cast("date")
 
 
+def strict_capture_stamp(ts: Column | str) -> tuple[Column, Column]:
+    """Date and timestamp of a stamp that is digits throughout (14 or more), or starts yyyy-MM-dd.
+
+    A date with an impossible time after it still gives the date; without a
+    time it gives midnight.
+    """
+    t = F.trim(_c(ts))
+    digits, time = t.rlike("^[0-9]{14,}$"), t.rlike(_ISO_TIME[0])
+    stamp, day = _stamp_fields(t, _DIGITS14), _stamp(t, _ISO_DATE)
+    return (F.when(digits, stamp).otherwise(day).cast("date"),
+            F.when(digits, stamp).when(time, _stamp_fields(t, _ISO_TIME)).otherwise(day))
+
+
 def iso_date_prefix(text: Column | str) -> Column:
     """Date of the first 10 characters when they are a valid yyyy-MM-dd."""
     t = F.substring(_c(text), 1, 10)

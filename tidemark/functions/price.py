@@ -26,8 +26,9 @@ def round_half_up(x: Column, digits: int) -> Column:
 
     The double is first read as a decimal with 9 fraction digits, so a
     product such as 606275 * 0.051 rounds as the decimal 30920.025 does.
+    Amounts too large for that are rounded as doubles.
     """
-    return F.round(x.cast("decimal(38,9)"), digits).cast("double")
+    return F.coalesce(F.round(x.try_cast("decimal(38,9)"), digits).cast("double"), F.round(x, digits))
 
 
 def price_amount(text: Column | str) -> Column:

@@ -122,11 +122,11 @@ LEFT JOIN host_countries h ON h.host = lower(regexp_extract(one.url, '://([^/:?#
 
 
 def final_outcomes(journal: DataFrame) -> DataFrame:
-    """(cls, key, status) of each key's latest journal row; ties by status."""
+    """(cls, key, status) of each key's latest journal row; ties by status, then class."""
     ts = D.text_timestamp("ts")
     neg = -D.micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
-    order = F.struct(ts.isNull().alias("a"), neg.alias("b"), F.col("status").alias("c"))
-    return journal.groupBy("cls", "key").agg(F.min(order)["c"].alias("status"))
+    order = F.struct(ts.isNull().alias("a"), neg.alias("b"), F.col("status").alias("c"), F.col("cls").alias("d"))
+    return journal.groupBy("key").agg(F.min(order).alias("l")).select(F.col("l.d").alias("cls"), "key", F.col("l.c").alias("status"))
 
 
 def outcome_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -142,10 +142,12 @@ def outcome_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 OUTCOME_PIVOT_SQL = """
 WITH j AS (SELECT *, try_strptime(replace(trim(ts), 'T', ' '), '%Y-%m-%d %H:%M:%S') AS t FROM fetch_journal),
-f AS (SELECT cls, key, arg_min(status, (t IS NULL, -epoch_us(t), status)) AS status FROM j GROUP BY cls, key)
-SELECT cls, count(*) FILTER (WHERE status = 'ok') AS ok, count(*) FILTER (WHERE status = 'fail') AS fail,
-       count(*) FILTER (WHERE status = 'skip') AS skip, (SELECT count(*) FROM fetch_journal x WHERE x.cls = f.cls) AS attempts
-FROM f GROUP BY cls
+f AS (SELECT key, arg_min(status, (t IS NULL, -epoch_us(t), status, cls)) AS status,
+             arg_min(cls, (t IS NULL, -epoch_us(t), status, cls)) AS cls FROM j GROUP BY key),
+a AS (SELECT cls, count(*) AS attempts FROM j GROUP BY cls)
+SELECT a.cls, count(*) FILTER (WHERE status = 'ok') AS ok, count(*) FILTER (WHERE status = 'fail') AS fail,
+       count(*) FILTER (WHERE status = 'skip') AS skip, a.attempts
+FROM a LEFT JOIN f ON f.cls = a.cls GROUP BY a.cls, a.attempts
 """
 
 

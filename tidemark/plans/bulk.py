@@ -71,8 +71,8 @@ history AS (
 def capture_date_parse(spark: SparkSession, root: str) -> DataFrame:
     """Capture stamps of every bulk row read as date and timestamp."""
     cc = read_table(spark, root, "cc_rows")
-    t = D.capture_time("capture_ts", date_only=True)
-    return zoned_timestamps(cc.select("capture_ts", t.cast("date").alias("capture_date"), t.alias("capture_time")))
+    day, time = D.strict_capture_stamp("capture_ts")
+    return zoned_timestamps(cc.select("capture_ts", day.alias("capture_date"), time.alias("capture_time")))
 
 
 CAPTURE_DATE_PARSE_SQL = f"""

@@ -155,7 +155,8 @@ def write_manifest(manifest: DataFrame, path: str) -> None:
     Every task writes its share of each bucket, so no bucket is funnelled
     through a single task whatever the input size.
     """
-    manifest.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    # Static: buckets of an earlier manifest at this path do not stay behind.
+    manifest.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("bucket").parquet(path)
 
 
 def capture_manifest(spark: SparkSession, root: str) -> DataFrame:

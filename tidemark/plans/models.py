@@ -119,9 +119,10 @@ def feature_frame(lr: DataFrame, fx: DataFrame, weights: DataFrame) -> DataFrame
                P.round_half_up(F.col("price_kes") / F.col("_med"), 2)).otherwise(F.lit(1.0))).drop("_med")
     rows = FE.popularity(rows, weights)
     masked, _ = X.mask_contacts("description")
+    # Sizes are those of the texts as given, before contacts are masked.
     rows = (rows.withColumn("location_type", FE.location_type("location"))
-                .withColumn("description", masked)
-                .select("*", *FE.content_columns(), *FE.calendar_columns()))
+                .select("*", *FE.content_columns(), *FE.calendar_columns())
+                .withColumn("description", masked))
     rows = FE.days_since(rows)
     rows = rows.withColumn("days_listed", D.whole_days(F.col("first_seen"), F.col("timestamp")))
     # Cut the lineage before the code-table joins read the rows again.
@@ -227,9 +228,9 @@ MODEL_FEATURES = [
     "domain_popularity", "category_popularity", "days_since_posting", "freshness_score",
     "category_encoded", "subcategory_encoded", "domain_encoded", "currency_encoded", "crawl_source_encoded",
 ]
-# Candidate minimum leaf sizes, as a share of the fitting rows; the one with the
-# lowest error on held-out listings of the train split is used for the final fit.
-LEAF_SHARES = (1 / 64, 1 / 16, 1 / 6)
+# Candidate minimum leaf sizes in rows, whatever the size of the table; the one with
+# the lowest error on held-out listings of the train split is used for the final fit.
+LEAF_SIZES = (8, 30, 80)
 VALIDATION_BUCKETS = 16
 
 
@@ -255,16 +256,9 @@ def choose_min_leaf(train: DataFrame, feats: list[str]) -> int:
     """
     fold = K.sha1_mod(F.concat(F.lit("validation:"), F.col("guid")), 100) < VALIDATION_BUCKETS
     fit, held = train.filter(~fold), train.filter(fold)
-    n_fit = fit.count()
-    if n_fit == 0 or held.isEmpty():
+    if fit.isEmpty() or held.isEmpty():
         return 1
-    best = None
-    for share in LEAF_SHARES:
-        leaf = max(1, int(n_fit * share))
-        err = _rmse(_gbt(feats, leaf).fit(fit).transform(held))
-        if best is None or err < best[0]:
-            best = (err, share)
-    return max(1, int(train.count() * best[1]))
+    return min(LEAF_SIZES, key=lambda leaf: _rmse(_gbt(feats, leaf).fit(fit).transform(held)))
 
 
 def gbt_price_model(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ def cdx_rows(pages: DataFrame) -> DataFrame:
     JSON array, or '[]', give no rows; repeated captures are kept.
     """
     arr = F.from_json("body", "array<array<string>>", {"mode": "PERMISSIVE"})
-    p = pages.select("host", "page", arr.alias("_a")).filter(F.size("_a") > 1)
+    p = pages.select("host", "page", arr.alias("_a")).filter(F.col("body").rlike(r"\]\s*$") & (F.size("_a") > 1))
     ex = p.select("host", "page", F.col("_a")[0].alias("_h"),
                   F.explode(F.slice("_a", 2, F.size("_a") - 1)).alias("_r"))
     cols = []

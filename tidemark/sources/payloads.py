@@ -74,7 +74,7 @@ def _urls(images: Column) -> Column:
 
 
 def _object_payload(payload: Column) -> Column:
-    return payload.rlike(r"^\s*\{")
+    return payload.rlike(r"^\s*\{") & payload.rlike(r"\}\s*$")
 
 
 def _parse(payload: Column, schema: T.StructType) -> Column:
@@ -103,12 +103,12 @@ def item_rows(payloads: DataFrame, text: str = "payload", carry: tuple[str, ...]
     guid = F.coalesce(F.nullif(F.col("_j.advert.guid"), F.lit("")),
                       F.when(F.size(web_segs) > 0, F.element_at(web_segs, -1)))
     imgs = _urls(F.col("_j.advert.images"))
-    og = F.transform(F.filter(F.col("_j.seo.og_image_list"), lambda p: p[0] == "image"), lambda p: p[1])
+    og = F.transform(F.filter(F.col("_j.seo.og_image_list"), lambda p: F.get(p, F.lit(0)) == "image"), lambda p: F.get(p, F.lit(1)))
     image_urls = F.coalesce(F.when(F.size(imgs) > 0, F.array_join(imgs, ";")),
                             F.when(F.size(og) > 0, F.array_join(og, ";")))
     return (j.withColumn("guid", guid).filter(F.col("guid").isNotNull())
              .select("guid", F.col("_j.advert.title").alias("title"),
-                     F.col("_j.seller.advert_price").alias("price"),
+                     number_text(F.col("_j.seller.advert_price")).alias("price"),
                      _digits_long(F.col("_j.advert.category_id")).alias("category_id"),
                      F.col("_j.advert.category_name").alias("category_name"),
                      _digits_long(F.col("_j.seller.id")).alias("seller_id"),
