@@ -25,7 +25,7 @@ def test_all_gzip_members_are_read():
 
 def test_long_card_titles_stay_whole(spark):
     title = "long title " * 60
-    page = f'<a href="/town/a-car-m1a2b3c4.html"><div class="card-title">{title}</div></a>'
+    page = f'<a href="/town/a-car-m1a2b3c4d5e6f7g8h9"><div class="card-title">{title}</div></a>'
     rows = card_rows(spark.createDataFrame([("k", page)], "key string, text string")).collect()
     assert [r["title"] for r in rows] == [title.strip()]
 
