@@ -18,24 +18,27 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.files import read_files, write_file
-from tidemark.llm.repair import Decoder, Grammar, compress
-from tidemark.llm.units import WordIds, text_runs
+from tidemark.llm.repair import Decoder, Grammar
+from tidemark.llm.repair import compress as build_grammar
+from tidemark.llm.units import WordIds, gather, text_runs
 from tidemark.session import run_dir
 
 MAGIC = b"TIDS0001"
 TOKENS_PER_FILE = 2_000_000
 
 # Words of plain letters, with the marks that often follow them.
-PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:|]*)")
+PLAIN = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,!?;:|]*)$"
 # Blank to str.split but not to a tokenizer's \s.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -63,40 +66,46 @@ class WordTokenizer:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.words = WordIds(self._encode_words)
 
-    def _encode_full(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.full.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_full(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.full.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
-    def _encode_plain(self, words: list[str], together: int = 500) -> list[list[int]]:
-        found: list[list[int]] = []
+    def _encode_plain(self, words: list[str], together: int = 500) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.zeros(0, np.int32)]
         for i in range(0, len(words), together):
-            ids = self.plain.encode_batch_fast([" ".join(words[i:i + together])], add_special_tokens=False)[0].ids
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-            found += [ids[a:b] for a, b in zip([0, *ends], ends)]
-        return found
+            joined = self.plain.encode_batch_fast([" ".join(words[i:i + together])], add_special_tokens=False)[0]
+            found.append(np.array(joined.ids, np.int32))
+        ids = np.concatenate(found)
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        match = PLAIN.fullmatch
-        parts = [m.groups() if (m := match(w)) else None for w in words]
-        stems = list({p[0].lower() for p in parts if p})
-        marks = list({p[1] for p in parts if p and p[1]})
-        others = [w for w, p in zip(words, parts) if not p]
-        ids = dict(zip(stems, self._encode_plain(stems)))
-        tails = dict(zip(marks, self._encode_full(marks)))
-        rest = dict(zip(others, self._encode_full(others)))
-        each = [(ids[p[0].lower()] + tails[p[1]] if p[1] else ids[p[0].lower()]) if p else rest[w] for w, p in zip(words, parts)]
-        lengths = np.fromiter(map(len, each), np.int64, len(each))
-        return np.fromiter(chain.from_iterable(each), np.int32, int(lengths.sum())), lengths
+        parts = pc.extract_regex(pa.array(words, pa.large_string()), PLAIN)
+        is_plain = parts.is_valid()
+        stems, marks = (x.dictionary_encode() for x in parts.filter(is_plain).flatten())
+        lower = pc.utf8_lower(stems.dictionary).dictionary_encode()
+        plain = is_plain.to_numpy(zero_copy_only=False)
+        others = list(compress(words, ~plain))
+        stem_ids, stem_lengths = self._encode_plain(lower.dictionary.to_pylist())
+        rest_ids, rest_lengths = self._encode_full([*marks.dictionary.to_pylist(), *others, ""])
+        ids, lengths = np.concatenate([stem_ids, rest_ids]), np.concatenate([stem_lengths, rest_lengths])
+        # Every word is two units: a stem and its marks, or a word of another kind and the empty text.
+        units = np.full((len(words), 2), len(lengths) - 1)
+        units[plain, 0] = lower.indices.to_numpy()[stems.indices.to_numpy()]
+        units[plain, 1] = len(stem_lengths) + marks.indices.to_numpy()
+        units[~plain, 0] = len(lengths) - 1 - len(others) + np.arange(len(others))
+        starts = np.cumsum(lengths) - lengths
+        return gather(ids, starts[units].ravel(), lengths[units].ravel()), lengths[units].sum(axis=1)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts joined, and the number of ids of each text."""
-        words: list[str] = []
-        counts = np.zeros(len(texts), np.int64)
-        for i, text in enumerate(texts):
+        if any(map(SEPARATORS.search, texts)):
             # A text with separator characters is one word that only the full tokenizer reads.
-            own = [text] if SEPARATORS.search(text) else text.split()
-            counts[i] = len(own)
-            words += own
-        ids, lengths = self.words.look_up(words)
+            words = pa.array([[t] if SEPARATORS.search(t) else t.split() for t in texts], pa.large_list(pa.large_string()))
+        else:
+            words = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()))
+        counts = pc.list_value_length(words).to_numpy()
+        ids, lengths = self.words.look_up(words.flatten())
         ends = np.concatenate([[0], np.cumsum(lengths)])
         stops = np.cumsum(counts)
         return ids, ends[stops] - ends[stops - counts]
@@ -109,7 +118,7 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 
 def pack(keys: np.ndarray, tokens: np.ndarray, ids: np.ndarray) -> bytes:
-    g = compress(ids)
+    g = build_grammar(ids)
     kind = np.dtype("<u2" if len(g.alphabet) + len(g.pairs) <= 1 << 16 else "<u4")
     counts = [len(keys), len(g.alphabet), len(g.pairs), len(g.passes), len(g.sequence), kind.itemsize, len(ids)]
     arrays = [(counts, "<u8"), (keys, "<i8"), (tokens, "<u8"), (g.alphabet, "<u4"), (g.pairs, "<u4"), (g.passes, "<u4"),
@@ -158,7 +167,7 @@ def write_tokens(docs: DataFrame, key: str, text: str, tokenizer_file: str, fold
 
         for frame in frames:
             texts = frame["text"].tolist()
-            for a, b in text_runs(texts):
+            for a, b in text_runs(texts, chars=8_000_000):
                 ids, tokens = tokenizer.encode(texts[a:b])
                 ids = np.insert(ids, np.cumsum(tokens), end_id)
                 held.append((frame["key"].to_numpy()[a:b], tokens + 1, ids))

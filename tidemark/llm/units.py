@@ -8,8 +8,10 @@ the words it has seen and only looks them up.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -58,14 +60,18 @@ class WordIds:
         self.used += len(ids)
         self.slots.update(zip(words, range(len(self.slots), len(self.slots) + len(words))))
 
-    def look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def look_up(self, words: list[str] | pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words joined, and the number of ids of each word."""
-        new = set(words).difference(self.slots)
-        if new and len(self.slots) + len(new) > self.most:
+        coded = (words if isinstance(words, pa.Array) else pa.array(words, pa.large_string())).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        slots = np.fromiter(map(self.slots.get, distinct, repeat(-1)), np.int64, len(distinct))
+        if len(self.slots) + np.count_nonzero(slots < 0) > self.most:
             self.forget()
-            new = set(words)
-        if new:
-            self._learn(list(new))
-        at = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+            slots[:] = -1
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            slots[new] = len(self.slots) + np.arange(len(new))
+            self._learn([distinct[i] for i in new.tolist()])
+        at = slots[coded.indices.to_numpy()]
         lengths = self.lengths[at]
         return gather(self.ids, self.starts[at], lengths), lengths
