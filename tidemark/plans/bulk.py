@@ -25,6 +25,7 @@ from tidemark.operators.merge import (DEFAULT_COUNTRY, RICH_ATTRIBUTES, capture_
 from tidemark.operators.merge import last_nonempty_attributes as _lna
 from tidemark.operators.profile import one_row
 from tidemark.session import run_dir
+from tidemark.sources.sinks import export_table, write_document
 from tidemark.sources.tables import bounded_broadcast, read_table, zoned_timestamps
 
 # ---------------------------------------------------------------------------
@@ -424,6 +425,33 @@ def merge_listings(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "host_countries"), read_table(spark, root, "fx_rates"))
 
 
+def export_summary(merged: DataFrame, cc: DataFrame, wb: DataFrame) -> dict:
+    """Run document of a merged listing table: its counts, those of its sources, and its columns."""
+    totals = merged.agg(F.count(F.lit(1)).alias("rows"), F.count("price").alias("with_price"),
+                        F.count_if(F.col("capture_count") > 1).alias("multi_capture")).first().asDict()
+    # One entry for each country code.
+    countries = {r["country"]: r["n"] for r in merged.groupBy("country").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {**totals, "bulk_rows": cc.count(), "rich_rows": wb.count(), "countries": countries, "columns": merged.columns}
+
+
+def export_merged(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the merged listing table below ``folder`` as Parquet and CSV, with
+    its run document in ``metadata``; returns the exported rows.
+
+    Prices are exported as amounts in the currency of the listing's country.
+    """
+    export_table(merge_listings(spark, root).withColumn("price", F.col("price_local_currency")), folder)
+    rows = spark.read.parquet(f"{folder}/parquet")
+    summary = export_summary(rows, read_table(spark, root, "cc_rows"), read_table(spark, root, "wb_rows"))
+    write_document(spark, summary, f"{folder}/metadata")
+    return rows
+
+
+def merged_export(spark: SparkSession, root: str) -> DataFrame:
+    """The merged listing table, exported to a new folder of its own."""
+    return export_merged(spark, root, run_dir(spark, "merged_export"))
+
+
 def touched_guids(*batches: DataFrame) -> DataFrame:
     """Distinct trimmed, non-empty listing ids of newly loaded rows."""
     ids = [b.select(F.trim("guid").alias("guid")) for b in batches]
