@@ -6,9 +6,11 @@ All texts in this file are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -60,6 +62,23 @@ def test_license_rules_prefer_the_longer_text(spark):
     assert got == {(1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (5, "MIT"), (5, "Apache-2.0")}
 
 
+def test_every_license_rule_is_found_in_wrapped_texts(spark):
+    rows, expected = [], []
+    for (name, ids), width, sign in itertools.product(licenses.RULES, [40, 72, 10_000], ["", "# ", " * ", "// "]):
+        lines = [line for s in ids for line in [*textwrap.wrap(licenses.SENTENCES[s], width), ""]]
+        expected.append((len(rows), name, len(ids)))
+        rows.append((len(rows), "\n".join(f"{sign}{line}" for line in ["Copyright 2020 A. Writer", "", *lines, "More words"]), "", 0))
+    got = licenses.license_matches(documents(spark, rows), "doc_id", "text").collect()
+    assert sorted((r["doc_id"], r["licence"], r["n_sentences"]) for r in got) == expected
+
+
+def test_license_lines_may_start_with_the_first_words_of_another_sentence(spark):
+    grant = licenses.SENTENCES["mit-grant"].replace("copies of the Software", "copies of\nthe Software")
+    text = "\n\n".join([grant, licenses.SENTENCES["mit-notice"], licenses.SENTENCES["mit-as-is"]])
+    got = licenses.license_matches(documents(spark, [(1, text, "", 0)]), "doc_id", "text").collect()
+    assert [tuple(r) for r in got] == [(1, "MIT", 0, 3)]
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 50, 5000])
 @pytest.mark.parametrize("distinct", [1, 2, 7, 70_000])
 def test_repair_decodes_any_range(size, distinct):

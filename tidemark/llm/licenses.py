@@ -1,7 +1,8 @@
 """Find licence statements in texts by their sentences.
 
-A text is cut into sentences, each is normalised (lower case, punctuation and
-line wraps gone), and sentences of the catalogue get their identifier.  A rule
+A text is normalised (lower case, punctuation and line wraps gone), and
+sentences of the catalogue get their identifier wherever they stand in it, also
+inside a longer sentence; they count as sentences of their own.  A rule
 names a licence by the ordered identifiers of its sentences; it matches where
 they follow one another in a text.  Rules are ordered: where two matches share
 a sentence, the earlier rule wins, so a full BSD 3-clause text is not also
@@ -10,6 +11,8 @@ reported as BSD 2-clause.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +35,6 @@ SENTENCES = {
     "gpl-3-name": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": "This program is free software:",
     "gpl-3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "gpl-2-free": "This program is free software;",
     "gpl-2-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
@@ -50,7 +52,7 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-2-grant", "apache-2-comply"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-3-later"]),
-    ("GPL-2.0-or-later", ["gpl-2-free", "gpl-2-later"]),
+    ("GPL-2.0-or-later", ["gpl-free", "gpl-2-later"]),
     ("ISC", ["isc-grant"]),
     ("MPL-2.0", ["mpl-2"]),
     ("Unlicense", ["unlicense"]),
@@ -68,19 +70,38 @@ RULES = [
     ("All rights reserved", ["reserved"]),
 ]
 
-# A sentence ends after its closing mark, and at a blank line.  List numbers and comment signs start no sentence.
-SENTENCE_END = r"(?<=[.!?:;])[\s/#*\"]+(?:\(?[0-9a-z][.)]\s+)?|\n[\s/#*]*\n"
+# Starts a sentence in normalised text.
+BREAK = "\u2029"
+GAP = f"[ {BREAK}]+"
+WORD_END = f"(?![^ {BREAK}])"
+# Numbers and letters of a list count as no sentence.
+LABEL = r"^ *(?:[0-9.]{1,4}|[a-z]|i{2,3}|iv)? *$"
+
+
+def normalised(text: Column) -> Column:
+    """Lower-case words and numbers, each after blanks, or after ``BREAK`` where a sentence starts.
+
+    A sentence ends at a closing mark before white space and at a blank line.
+    Line wraps, comment signs and other punctuation are gone; dots stay inside
+    numbers only.
+    """
+    cut = F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), r"[.!?:;][\"'*)\]]*\s|\n[^\p{L}\p{N}\n]*\n", BREAK)
+    return F.regexp_replace(cut, rf"[^\p{{L}}\p{{N}}.{BREAK}]+|\.(?![0-9])", " ")
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case words and numbers joined by single blanks; dots stay inside numbers only."""
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+|\.(?![0-9])", " ")
-    return F.trim(F.regexp_replace(words, " +", " "))
+def _pattern(wording: str) -> str:
+    """Matches ``wording`` in normalised text, also where that is cut into sentences inside the wording."""
+    return GAP.join(re.escape(w) for w in re.sub(r"[^\w.]+|_|\.(?![0-9])", " ", wording.lower()).split())
 
 
-def _openings(sentences: dict[str, str]) -> str:
-    """The first two words of each catalogue sentence: a line that starts with them starts a sentence."""
-    return "|".join(sorted({r"\s+".join(s.split()[:2]) for s in sentences.values()}))
+def _statements(text: Column, patterns: dict[str, str]) -> Column:
+    """Array of (at, words) of the catalogue sentences in a text; ``at`` counts its sentences from 0."""
+    longest_first = sorted(patterns.values(), key=len, reverse=True)
+    marked = F.regexp_replace(normalised(text), f"{GAP}({'|'.join(longest_first)}){WORD_END}", "\n$1=\n")
+    parts = F.transform(F.split(marked, "\n"), lambda p: F.when(p.endswith("="), F.array(p)).otherwise(F.split(p, BREAK)))
+    sentences = F.filter(F.flatten(parts), lambda p: ~p.rlike(LABEL))
+    numbered = F.transform(sentences, lambda p, i: F.struct(i.alias("at"), p.alias("words")))
+    return F.filter(numbered, lambda s: s["words"].endswith("="))
 
 
 def _constant(spark: SparkSession, rows: list[tuple], names: list[str]) -> DataFrame:
@@ -101,14 +122,12 @@ def license_matches(docs: DataFrame, key: str, text: str, sentences: dict[str, s
     """
     sentences, rules = sentences or SENTENCES, rules or RULES
     spark = docs.sparkSession
-    known = _constant(spark, list(sentences.items()), ["sentence_id", "wording"]).select(
-        "sentence_id", normalised(F.col("wording")).alias("wording"))
+    patterns = {name: _pattern(wording) for name, wording in sentences.items()}
     steps = _constant(spark, [(n, name, len(ids), i, s) for n, (name, ids) in enumerate(rules) for i, s in enumerate(ids)],
                       ["rule", "licence", "n_sentences", "step", "sentence_id"])
-    parts = F.split(text, rf"{SENTENCE_END}|\n[\s/#*]*(?=(?i:{_openings(sentences)})\b)")
-    found = (docs.select(F.col(key).alias("_key"), F.posexplode(parts).alias("at", "sentence"))
-             .withColumn("wording", normalised(F.col("sentence")))
-             .join(F.broadcast(known), "wording").select("_key", "at", "sentence_id"))
+    sentence_id = F.coalesce(*[F.when(F.col("words").rlike(f"^(?:{p})=$"), name) for name, p in patterns.items()])
+    found = (docs.select(F.col(key).alias("_key"), F.explode_outer(_statements(F.col(text), patterns)).alias("s"))
+             .filter("s IS NOT NULL").select("_key", "s.*").select("_key", "at", sentence_id.alias("sentence_id")))
     matches = (found.join(F.broadcast(steps), "sentence_id")
                .groupBy("_key", "rule", "licence", "n_sentences", (F.col("at") - F.col("step")).alias("first_sentence"))
                .agg(F.countDistinct("step").alias("n"))
