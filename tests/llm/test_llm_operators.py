@@ -72,6 +72,29 @@ def test_every_license_rule_is_found_in_wrapped_texts(spark):
     assert sorted((r["doc_id"], r["licence"], r["n_sentences"]) for r in got) == expected
 
 
+def test_license_variants_and_notices_are_found(spark):
+    bsd = " ".join(licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    endorse = "used to endorse or promote products derived from this software without specific prior written permission."
+    lesser = licenses.SENTENCES["lgpl-2.1-later"]
+    cases = {
+        f"{bsd} Neither the name of Example Inc. nor the names of its contributors may be {endorse}": {"BSD-3-Clause"},
+        f"{bsd} 3. The name of the author may not be {endorse}": {"BSD-3-Clause"},
+        "This project is licensed under the MIT License.": {"MIT"},
+        "foo is not licensed under the MIT License. A report published by MIT.": set(),
+        "Licensed under either of Apache License, Version 2.0 or the MIT license at your option.": {"Apache-2.0", "MIT"},
+        f"This library is free software; {lesser}": {"LGPL-2.1-or-later"},
+        f"Example Tool is free software; {lesser}": {"LGPL-2.1-or-later"},
+        "It is distributed under the terms of the GNU Affero General Public License, version 3 or later": {"AGPL-3.0-or-later"},
+        "// SPDX-License-Identifier: GPL-2.0+\nint x;": {"GPL-2.0-or-later"},
+        "Released under the GPLv3": {"GPL-3.0-only"},
+        "made available under the terms of the Eclipse Public License v. 2.0 which": {"EPL-2.0"},
+        "Text is available under CC BY-NC-SA 4.0.": {"CC-BY-NC-SA-4.0"},
+    }
+    rows = [(i, text, "", 0) for i, text in enumerate(cases)]
+    got = licenses.license_matches(documents(spark, rows), "doc_id", "text").collect()
+    assert [{r["licence"] for r in got if r["doc_id"] == i} for i, *_ in rows] == list(cases.values())
+
+
 def test_license_lines_may_start_with_the_first_words_of_another_sentence(spark):
     grant = licenses.SENTENCES["mit-grant"].replace("copies of the Software", "copies of\nthe Software")
     text = "\n\n".join([grant, licenses.SENTENCES["mit-notice"], licenses.SENTENCES["mit-as-is"]])
