@@ -249,6 +249,21 @@ def test_language_rejects_texts_without_letters_or_in_unknown_scripts():
     assert language.fit([], []).predict("text") == ("und", 0.0, False)
 
 
+@pytest.mark.parametrize("known", [["de"], ["en"], ["de", "en"], ["de", "en", "es", "fr"]])
+def test_foreign_texts_are_rejected_by_models_of_any_number_of_languages(known):
+    common = {"de": "der die und nicht ist ein auch wir haben durch zwischen schon immer werden",
+              "en": "the of and that with which they have been through would should people other",
+              "es": "el los una pero como cuando porque siempre muchos hacer entre nosotros tiene hasta",
+              "fr": "le les une mais comme quand parce toujours beaucoup faire entre nous avec jusque"}
+    rng = random.Random(8)
+    texts = [(" ".join(rng.choices(common[k].split(), k=30)), k) for k in known for _ in range(60)]
+    model = language.fit(*map(list, zip(*texts)))
+    foreign = ["Wczoraj wieczorem poszliśmy do kina, a potem długo rozmawialiśmy o tym filmie.",
+               "Вчера вечером мы ходили в кино и долго говорили о фильме.", "昨日の夜、私たちは映画館に行きました。"]
+    assert [model.predict(text)[2] for text in foreign] == [False] * 3
+    assert all(model.predict(" ".join(rng.choices(common[k].split(), k=12)))[::2] == (k, True) for k in known)
+
+
 def test_components_equal_brute_force(spark):
     rng = random.Random(6)
     texts: list[str | None] = [None, "", " \t\n", "one two", "One  TWO", "one two three"]

@@ -4,8 +4,12 @@ A text's features are the runs of two to four bytes inside its words, word
 edges included, hashed to buckets.  The mean of the buckets' embeddings goes
 through a linear softmax.  Both are trained by stochastic gradient descent on
 a bounded sample of labelled rows; a held-back part of the sample sets the
-temperature that makes scores honest probabilities, and the score below which
-a text is rejected as being in none of the learned languages.
+temperature that makes scores honest probabilities.
+
+Scores only compare the learned languages with one another.  Whether a text is
+in any of them is told by how common its subwords are in the language found:
+the mean logarithm of their frequency, which does not depend on the number of
+languages.  The held-back part sets how far it may lie below the usual.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 # ASCII signs and digits become blanks; letters and all bytes of other characters stay.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
+# Subwords of a text in an unknown language are at least e^2.5, or 12, times rarer than usual.
+LEAST_USUAL = -2.5
 MIX = np.uint32(2654435761)
 
 
@@ -50,15 +56,19 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``weights``: the logits that each bucket adds to the mean, one column for each language."""
+    """``weights``: the logits that each bucket adds to the mean, one column for each language.
+
+    ``usual``: the logarithm of each bucket's frequency in each language, less its mean over texts of the language.
+    """
 
     languages: list[str]
     weights: np.ndarray
     temperature: float = 1.0
     threshold: float = 0.5
+    usual: np.ndarray | None = None
+    least_usual: float = LEAST_USUAL
 
-    def logits(self, text: str) -> np.ndarray:
-        found = subwords(text)
+    def logits(self, found: np.ndarray) -> np.ndarray:
         if len(found) > 4000:  # counting first is cheaper than one row of weights for each subword
             return np.bincount(found, minlength=len(self.weights)) @ self.weights / len(found)
         return self.weights[found].mean(axis=0, dtype=np.float64) if len(found) else np.zeros(len(self.languages))
@@ -67,9 +77,11 @@ class LanguageModel:
         """Language, score from 0 to 1, and whether the text is accepted as being in that language."""
         if not self.languages or text is None or not LETTER.search(text):
             return UNKNOWN, 0.0, False
-        p = _softmax(self.logits(text) / self.temperature)
+        found = subwords(text)
+        p = _softmax(self.logits(found) / self.temperature)
         best = int(p.argmax())
-        return self.languages[best], float(p[best]), bool(p[best] >= self.threshold)
+        known = self.usual is None or not len(found) or self.usual[best][found].mean(dtype=np.float64) >= self.least_usual
+        return self.languages[best], float(p[best]), bool(known and p[best] >= self.threshold)
 
 
 def fit(texts: list[str], labels: list[str], width: int = 16, passes: int = 3, rate: float = 0.1, seed: int = 0,
@@ -78,25 +90,25 @@ def fit(texts: list[str], labels: list[str], width: int = 16, passes: int = 3, r
 
     One fifth of the texts is held back for calibration.  The rejection score
     is at most one half, and lower where more than the share ``lost`` of the
-    held-back texts would fall below it.
+    held-back texts would fall below it; so is ``LEAST_USUAL``.
     """
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32))
     rng = np.random.default_rng(seed)
-    samples: list[tuple[bool, int, np.ndarray, np.ndarray]] = []
+    samples: list[tuple[bool, int, np.ndarray, np.ndarray, int]] = []
     for text, label in zip(texts, labels):
         held = rng.random() < 0.2
         lines = [line for line in text.split("\n") if LETTER.search(line)]
         for part in [text, lines[rng.integers(len(lines))]] if lines else []:
             buckets, counts = np.unique(subwords(part), return_counts=True)
-            samples.append((held, languages.index(label), buckets, (counts / counts.sum()).astype(np.float32)))
+            samples.append((held, languages.index(label), buckets, (counts / counts.sum()).astype(np.float32), int(counts.sum())))
     embedding = rng.uniform(-1 / width, 1 / width, (1 << BUCKET_BITS, width)).astype(np.float32)
     output = np.zeros((width, len(languages)), np.float32)
     train = [s for s in samples if not s[0]] or samples
     for turn in range(passes):
         for k, i in enumerate(rng.permutation(len(train))):
-            _, label, buckets, share = train[i]
+            _, label, buckets, share, _ = train[i]
             step = np.float32(rate * (1 - (turn + k / len(train)) / passes))
             hidden = share @ embedding[buckets]
             error = _softmax(hidden @ output)
@@ -108,12 +120,20 @@ def fit(texts: list[str], labels: list[str], width: int = 16, passes: int = 3, r
     weights = embedding @ output
     model = LanguageModel(languages, weights)
     held = [s for s in samples if s[0]] or samples
-    raw = np.array([share @ weights[buckets] for _, _, buckets, share in held], np.float64)
-    truth = np.array([label for _, label, _, _ in held])
+    raw = np.array([share @ weights[buckets] for _, _, buckets, share, _ in held], np.float64)
+    truth = np.array([label for _, label, *_ in held])
     options = np.geomspace(0.05, 20, 60)
     loss = [-np.log(_softmax(raw / t)[np.arange(len(raw)), truth] + 1e-12).mean() for t in options]
     model.temperature = float(options[int(np.argmin(loss))])
     model.threshold = float(min(0.5, np.quantile(_softmax(raw / model.temperature).max(axis=1), lost)))
+    counts = np.full((len(languages), 1 << BUCKET_BITS), 0.1)
+    for _, label, buckets, share, n in train:
+        counts[label, buckets] += share * n
+    frequency = counts / counts.sum(axis=1, keepdims=True)
+    usual = np.log(frequency)
+    model.usual = (usual - (frequency * usual).sum(axis=1, keepdims=True)).astype(np.float32)
+    means = [share @ model.usual[label, buckets] for _, label, buckets, share, _ in held]
+    model.least_usual = float(min(LEAST_USUAL, np.quantile(means, lost)))
     return model
 
 
