@@ -2,7 +2,7 @@
 
 Every stage takes the documents that the one before kept and decides on all of
 them.  Its result is written as Parquet and read again for the next stage.
-Rows that share a doc_id are judged together.
+Rows that share a doc_id are judged together, except as near duplicates.
 """
 
 from __future__ import annotations
@@ -26,10 +26,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with nearly the same text keep the one with the smallest doc_id."""
-    found = similar_components(docs.select("doc_id", "text"), "doc_id", "text")
-    copies = found.filter("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of rows with nearly the same text keep one, with the smallest doc_id.
+
+    A row is known by its place in the files, as several may share a doc_id.
+    """
+    rows = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    found = similar_components(rows.select("_row", "text"), "_row", "text")
+    kept = (rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id")
+                .agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

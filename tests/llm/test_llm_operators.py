@@ -20,6 +20,7 @@ import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import chat, decontaminate, files, jaccard, language, licenses, neighbours, pieces, repair, sharding, token_store, warc
 from tidemark.session import run_dir
 
@@ -287,6 +288,22 @@ def test_components_equal_brute_force(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_texts_that_share_a_key_keep_their_own_links(spark):
+    a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(1, a, "", 0), (1, b, "", 0), (5, f"{a} x", "", 0), (6, f"{b} x", "", 0), (0, f"{b} y", "", 0)]
+    got = jaccard.similar_components(documents(spark, rows), "doc_id", "text").collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in got) == [(0, 0), (1, 0), (1, 1), (5, 1), (6, 0)]
+
+
+def test_one_row_of_near_duplicates_is_kept(spark):
+    a, b = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    rows = [(2, a, "", 0), (2, a, "", 0), (3, f"{a} x", "", 0), (3, b, "", 0), (4, None, "", 0)]
+    folder = run_dir(spark, "rows")
+    documents(spark, rows).write.parquet(f"{folder}/docs")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.read.parquet(f"{folder}/docs"), folder).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept if r["text"]) == [(2, a), (3, b)] and len(kept) == 3
+
+
 def test_neighbours_reach_nine_tenths_recall(spark):
     rng = np.random.default_rng(7)
     vectors = rng.normal(size=(3000, 24)).astype(np.float32)

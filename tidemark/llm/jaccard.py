@@ -162,20 +162,25 @@ class SignatureTree:
         return self.links
 
 
+def _fingerprint(own: np.ndarray) -> tuple[int, int, int]:
+    """Size, sum and mixed exclusive-or of a set: equal for equal sets only."""
+    return len(own), int(own.sum().view(np.int64)), int(np.bitwise_xor.reduce(_mix(own)).view(np.int64)) if len(own) else 0
+
+
 def _profile(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         rows = []
         for key, text in zip(frame["key"], frame["text"]):
             own = shingles(text if isinstance(text, str) else None)
             least = _minima(own) if len(own) else np.zeros(0, np.uint32)
-            rows.append((key, len(own), int(own.sum().view(np.int64)), int(np.bitwise_xor.reduce(_mix(own)).view(np.int64)) if len(own) else 0,
-                         _keys(least, STRICT), _keys(least, LOOSE)))
+            rows.append((key, *_fingerprint(own), _keys(least, STRICT), _keys(least, LOOSE)))
         yield pd.DataFrame(rows, columns=["key", "n", "sum", "xor", "strict", "loose"])
 
 
 def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        yield pd.DataFrame({"set_id": frame["key"], "members": [shingles(t).tobytes() for t in frame["text"]]})
+        found = [shingles(t if isinstance(t, str) else None) for t in frame["text"]]
+        yield pd.DataFrame([(*_fingerprint(own), own.tobytes()) for own in found], columns=["n", "sum", "xor", "members"])
 
 
 def _buckets(profiles: DataFrame, column: str) -> DataFrame:
@@ -248,19 +253,22 @@ def similar_components(docs: DataFrame, key: str, text: str, percent: int = 75)
     rows = docs.select(F.col(key).cast("bigint").alias("key"), F.col(text).alias("text"))
     profiles = rows.mapInPandas(_profile, "key bigint, n bigint, sum bigint, xor bigint, strict array<bigint>, loose array<bigint>").checkpoint()
     alike = ["n", "sum", "xor"]
-    classes = (profiles.filter("n > 0").groupBy(*alike).agg(F.min("key").alias("set_id"), F.first("strict").alias("strict"),
-                                                            F.first("loose").alias("loose")).checkpoint())
+    # Sets are named by what they hold: texts that differ may share a key.
+    set_id = F.xxhash64(*alike).alias("set_id")
+    classes = (profiles.filter("n > 0").groupBy(*alike).agg(F.min("key").alias("key"), F.first("strict").alias("strict"),
+                                                            F.first("loose").alias("loose")).select("*", set_id).checkpoint())
     loose = _buckets(classes, "loose").checkpoint()
-    wanted = loose.select(F.col("set_id").alias("key")).distinct()
-    sets = (rows.join(wanted, "key", "left_semi").mapInPandas(_sets, "set_id bigint, members binary")
-                .dropDuplicates(["set_id"]).checkpoint())
-    strict = _buckets(classes.join(wanted.withColumnRenamed("key", "set_id"), "set_id", "left_semi"), "strict")
+    wanted = classes.join(loose, "set_id", "left_semi")
+    sets = (rows.join(wanted, "key", "left_semi").mapInPandas(_sets, "n bigint, sum bigint, xor bigint, members binary")
+                .select(set_id, "members").dropDuplicates(["set_id"]).checkpoint())
+    strict = _buckets(wanted, "strict")
     none = classes.select("set_id", F.col("set_id").alias("label")).limit(0)
     first = components(_links(_tasks(strict, none), sets, percent)).toDF("set_id", "label")
     second = components(_links(_tasks(loose, first), sets, percent)).toDF("label", "component")
     # A set's component: that of its label in the first round, if that was connected further.
-    final = (classes.select(*alike, "set_id").join(first, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
-                    .join(second, "label", "left").select(*alike, F.coalesce("component", "label").alias("component_id")).checkpoint())
+    named = (classes.select(*alike, "set_id", "key").join(first, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+                    .join(second, "label", "left").select(*alike, "key", F.coalesce("component", "label").alias("component")).checkpoint())
+    final = named.join(named.groupBy("component").agg(F.min("key").alias("component_id")), "component").select(*alike, "component_id").checkpoint()
     return (profiles.select("key", *alike).join(final, alike, "left")
                     .select(F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component_id", "key").alias("component_id")))
 
