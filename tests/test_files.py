@@ -9,12 +9,13 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from table_folders import sf_dir
-from tidemark.plans.captures import pairs_to_collect
+from tidemark.plans.captures import pairs_to_collect, requested_pairs_to_collect
 from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.files import (INDEX_FIELDS, read_body_files, read_index_files, read_row_files,
                                     write_row_files)
@@ -105,3 +106,15 @@ def test_pairs_to_collect_skips_collected(spark):
         "host string, coll string")
     got = sorted((r["host"], r["coll"]) for r in pairs_to_collect(requested, index).collect())
     assert got == sorted([(host, "ARC-1999-01"), ("new-host.example", have["coll"])])
+
+
+def test_requested_pairs_are_listed_once_with_their_earliest_request(spark):
+    root, want = sf_dir("sf0.001"), {}
+    have = {((urlsplit(r["url"] or "").hostname or "").removeprefix("www."), r["coll"])
+            for r in read_table(spark, root, "index_records").select("url", "coll").collect()}
+    for r in read_table(spark, root, "crawl_requests").collect():
+        pair = ((r["host"] or "").strip().lower().removeprefix("www."), r["coll"])
+        if all(pair) and pair not in have:
+            want[pair] = min(want.get(pair, r["requested_at"]), r["requested_at"])
+    got = requested_pairs_to_collect(spark, root).withColumn("requested_at", F.col("requested_at").cast("timestamp_ntz")).collect()
+    assert want and len(got) == len(want) and {(r["host"], r["coll"]): r["requested_at"] for r in got} == want

@@ -402,3 +402,12 @@ def pairs_to_collect(requested: DataFrame, index: DataFrame) -> DataFrame:
     have = index.select(U.url_host_no_www("url").alias("_h"), F.col("coll").alias("_c")).distinct()
     want = requested.withColumn("_h", bare(F.col("host"))).withColumn("_c", F.col("coll"))
     return want.join(have, ["_h", "_c"], "left_anti").drop("_h", "_c")
+
+
+def requested_pairs_to_collect(spark: SparkSession, root: str) -> DataFrame:
+    """Requested (host, coll) pairs that the crawl index does not hold yet, with their earliest request."""
+    host = F.regexp_replace(F.lower(F.trim("host")), r"^www\.", "")
+    requested = (read_table(spark, root, "crawl_requests").select(host.alias("host"), "coll", "requested_at")
+                 .filter("host != '' AND coll != ''").groupBy("host", "coll").agg(F.min("requested_at").alias("requested_at")))
+    have = read_table(spark, root, "index_records").select(F.lower(U.url_host_no_www("url")).alias("host"), "coll").distinct()
+    return requested.join(have, ["host", "coll"], "left_anti").withColumn("requested_at", F.col("requested_at").cast("timestamp"))
