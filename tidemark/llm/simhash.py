@@ -150,7 +150,9 @@ def _buckets(prints: DataFrame) -> DataFrame:
             row, bucket, own = bucket_keys(values.view(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(own), pa.array(values[row])], ["bucket", "own", "print"])
 
-    rows = prints.select("print").mapInArrow(keys, "bucket bigint, own boolean, print bigint")
+    # A fingerprint takes about 120 rows here, so even a few megabytes of them need all tasks.
+    n = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = prints.select("print").repartition(n, "print").mapInArrow(keys, "bucket bigint, own boolean, print bigint")
     hot = (rows.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK)
                .select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")).checkpoint())
     block = F.pmod(F.xxhash64("print"), F.col("blocks"))
