@@ -6,7 +6,8 @@ and their negative border: every phrase that was not proposed although the two
 phrases one word shorter in it were.  A phrase can only be frequent if all its
 parts are, so nothing is missed unless a border phrase turns out frequent.  It
 is then proposed as well, and a further pass counts what that adds to the
-border, until no border phrase is frequent.
+border.  This pass also goes on from every phrase that it counts for the first
+time, so that the longer phrases around it need no pass of their own.
 
 The proposed phrases travel as a bitmap of their hashes, of a bounded size.
 Two phrases that share a bit cause a phrase too many to be counted, never a
@@ -21,7 +22,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,8 +30,9 @@ from tidemark.session import shared_dir
 
 BLANKS = b" \t"
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-WINDOW = 1_000_000  # words counted at once
-RUN_BYTES = 8_000_000
+ODD = np.uint64(0x9E3779B97F4A7C15)
+WINDOW = 500_000  # words counted at once
+RUN_BYTES = 4_000_000
 BITMAP_BITS = 1 << 15  # bits in one row of a Spark bitmap aggregate
 MOST_BITS = 1 << 28
 SPACE = pa.scalar(" ", pa.large_string())
@@ -44,7 +45,15 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 def _hashes(values: pa.Array) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(v) for v in values.cast(pa.large_binary()).to_pylist()], np.uint64)
+    """Polynomial hash of the bytes of every string."""
+    plain = pa.concat_arrays([values.cast(pa.large_string())])
+    offsets, raw = (np.frombuffer(b, t) if b else np.zeros(0, t) for b, t in zip(plain.buffers()[1:], (np.int64, np.uint8)))
+    offsets = offsets[plain.offset:plain.offset + len(plain) + 1]
+    lengths, raw = np.diff(offsets), raw[offsets[0]:offsets[-1]]
+    powers = np.multiply.accumulate(np.full(int(lengths.max(initial=0)) + 1, ODD))
+    place = np.arange(len(raw)) - np.repeat(offsets[:-1] - offsets[0], lengths)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((raw + np.uint64(1)) * powers[place])])
+    return _mix(sums[offsets[1:] - offsets[0]] - sums[offsets[:-1] - offsets[0]])
 
 
 def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -79,7 +88,8 @@ def count_window(words: pa.Array, group: np.ndarray, groups: pa.Array, piece: np
                  proposed: Proposed, counted: Proposed | None) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that begin at the first ``starts`` words and whose two shorter phrases are both proposed.
 
-    Phrases for which that also holds of ``counted`` are left out, as an earlier pass had them.
+    Phrases for which that also holds of ``counted`` are left out, as an earlier pass had them; those counted for
+    the first time are as good as proposed.
     """
     coded = words.dictionary_encode()
     vocabulary, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
@@ -100,7 +110,7 @@ def count_window(words: pa.Array, group: np.ndarray, groups: pa.Array, piece: np
         if length == longest or len(code) < 2:
             return
         # Phrases one word longer: both phrases within them go on, and they end in the same piece.
-        fine = live & proposed.holds(hashed)[code]
+        fine = live & (proposed.holds(hashed)[code] | (~before if counted else False))
         same = piece[:len(piece) - length] == piece[length:]
         live = fine[:-1] & fine[1:] & same
         if counted is None:
@@ -119,8 +129,8 @@ def count_window(words: pa.Array, group: np.ndarray, groups: pa.Array, piece: np
             return
 
 
-def _count(rows: DataFrame, longest: int, proposed: Proposed, counted: Proposed | None) -> DataFrame:
-    """(grp, phrase, hash, n) over all ``rows``; the empty phrase of a group counts its words."""
+def _window_counts(rows: DataFrame, longest: int, proposed: Proposed, counted: Proposed | None = None) -> DataFrame:
+    """(grp, phrase, hash, n) of every window of ``rows``; the empty phrase of a group counts its words."""
     shared = rows.sparkSession.sparkContext.broadcast((proposed, counted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,8 +149,15 @@ def _count(rows: DataFrame, longest: int, proposed: Proposed, counted: Proposed
                     part = slice(i, i + WINDOW + longest - 1)
                     yield from count_window(words[part], group[part], groups, piece[part], WINDOW, longest, *shared.value)
 
-    return (rows.mapInArrow(count, COUNTS).groupBy("grp", "phrase")
-                .agg(F.sum("n").alias("n"), F.min("hash").alias("hash")))
+    return rows.mapInArrow(count, COUNTS)
+
+
+def _total(counts: DataFrame, least: int) -> DataFrame:
+    """(grp, phrase, hash, n) of the phrases that occur ``least`` times or more, and of the empty one."""
+    # Every window counts a phrase once, so another aggregation before the shuffle would find little to add up.
+    n = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = counts.repartition(n, "grp", "phrase").groupBy("grp", "phrase").agg(F.sum("n").alias("n"), F.min("hash").alias("hash"))
+    return total.filter((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def _bits(phrases: DataFrame, size: int) -> np.ndarray:
@@ -168,20 +185,16 @@ def frequent_phrases(docs: DataFrame, key: str, text: str, group: str, least: in
     rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(missing)).alias("grp"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
                        F.col(key).alias("key"))
     sample = rows.filter(F.pmod(F.xxhash64("key"), F.lit(share)) == 0).select("grp", "text")
-    likely = _count(sample, longest, Proposed(), None).filter((F.col("n") >= max(1, least // share // 2 + 1)) & (F.col("phrase") != "")).select("hash").checkpoint()
+    likely = (_window_counts(sample, longest, Proposed()).filter("phrase != ''").groupBy("hash").agg(F.sum("n").alias("n"))
+              .filter(F.col("n") >= max(1, least // share // 2 + 1)).select("hash").checkpoint())
     size = min(MOST_BITS, max(1 << 20, 1 << (16 * likely.count()).bit_length()))
-    proposed, counted, found = Proposed(_bits(likely, size)), None, []
-    while True:
-        new = _count(rows.select("grp", "text"), longest, proposed, counted).filter((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
-        found.append(new.select("grp", "phrase", "n"))
-        bits = proposed.bits | _bits(new.filter("phrase != ''"), size)
-        if (bits == proposed.bits).all():  # no frequent phrase outside those proposed
-            break
-        proposed, counted = Proposed(bits), proposed
-    result = found[0]
-    for more in found[1:]:
-        result = result.unionByName(more)
-    return result
+    rows = rows.select("grp", "text")
+    proposed = Proposed(_bits(likely, size))
+    found = _total(_window_counts(rows, longest, proposed), least).checkpoint()
+    frequent = Proposed(proposed.bits | _bits(found.filter("phrase != ''"), size))
+    if (frequent.bits != proposed.bits).any():  # part of the border is frequent
+        found = found.unionByName(_total(_window_counts(rows, longest, frequent, proposed), least).checkpoint())
+    return found.select("grp", "phrase", "n")
 
 
 def _words(parts: Column, start: int | Column, length: Column) -> Column:
