@@ -11,7 +11,8 @@
    overlap that similar sets need, the pair of nodes is done.  Pairs that are
    left are compared exactly.
 4. Only links between sets not yet connected matter.  A first round over stricter
-   keys connects most of a large group of near copies in small buckets.  In
+   keys connects most of a large group of near copies: it cuts large buckets into
+   blocks that have one set in common, and compares within blocks only.  In
    the second round a bucket's largest connected part is not compared with
    itself, and is cut into blocks that each meet the rest of the bucket.
 """
@@ -23,7 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -32,7 +33,8 @@ from tidemark.session import shared_dir
 SHINGLE_WORDS = 5
 HASHES = 90
 STRICT, LOOSE = 15, 3  # minimum hashes in a key of the first and of the second round
-BLOCK = 2000
+BLOCK_SETS, BLOCK_SHINGLES = 2000, 2_000_000  # most of a block, unless one set alone has more
+SLICE = 1 << 14  # shingles hashed by all functions at once
 LEAF = 8
 BITMAP_WORDS = 32
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -75,7 +77,7 @@ def shingles(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
 def _minima(shingle_set: np.ndarray) -> np.ndarray:
     odd = np.random.default_rng(0).integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
     low = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    return (low[None, :] * odd[:, None]).min(axis=1)
+    return np.min([(low[None, i:i + SLICE] * odd[:, None]).min(axis=1) for i in range(0, len(low), SLICE)], axis=0)
 
 
 def _keys(minima: np.ndarray, together: int) -> np.ndarray:
@@ -184,27 +186,45 @@ def _sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _buckets(profiles: DataFrame, column: str) -> DataFrame:
-    """(bucket, set_id) of all buckets with two sets or more; of buckets with the same sets, one."""
-    rows = profiles.select("set_id", F.posexplode(column).alias("at", "hash"))
+    """(bucket, set_id, shingles) of all buckets with two sets or more; of buckets with the same sets, one."""
+    rows = profiles.select("set_id", F.col("n").alias("shingles"), F.posexplode(column).alias("at", "hash"))
     shared = (rows.groupBy("at", "hash").agg(F.count("*").alias("n"), F.min("set_id").alias("first"),
                                              F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("all"))
               .filter("n > 1").dropDuplicates(["n", "first", "all"]).select("at", "hash").checkpoint())
-    return rows.join(shared, ["at", "hash"]).select(F.xxhash64("at", "hash").alias("bucket"), "set_id")
+    return rows.join(shared, ["at", "hash"]).select(F.xxhash64("at", "hash").alias("bucket"), "set_id", "shingles")
 
 
-def _tasks(members: DataFrame, labels: DataFrame) -> DataFrame:
+def _blocks(sets: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(sets / BLOCK_SETS), F.ceil(shingles / BLOCK_SHINGLES))
+
+
+def _first_tasks(members: DataFrame) -> DataFrame:
+    """(task, set_id, label): every set of a bucket in one block, and the bucket's smallest set in all.
+
+    Blocks are not compared with one another, so a large bucket is shipped once.
+    What this leaves unconnected is compared in the second round.
+    """
+    members = members.checkpoint()
+    sizes = (members.groupBy("bucket").agg(F.min("set_id").alias("common"), _blocks(F.count("*"), F.sum("shingles")).alias("blocks")))
+    own = F.array(F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    block = F.explode(F.when(F.col("set_id") == F.col("common"), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).otherwise(own))
+    return (members.join(sizes, "bucket").select("bucket", "set_id", block.alias("block"))
+                   .select(F.xxhash64("bucket", "block").alias("task"), "set_id", F.col("set_id").alias("label")))
+
+
+def _second_tasks(members: DataFrame, labels: DataFrame) -> DataFrame:
     """(task, set_id, label) so that all sets of a bucket that are not connected yet meet in some task.
 
     ``labels`` names the component of sets connected so far.  Sets outside a
     bucket's largest component are compared with all, those inside only with
-    the sets outside.  Both are cut into blocks, so a task has about 2 * BLOCK sets.
+    the sets outside.  Both are cut into blocks, and a task has two of them.
     """
     named = members.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id")).checkpoint()
-    parts = named.groupBy("bucket", "label").agg(F.count("*").alias("n"))
-    sizes = (parts.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n"))
+    parts = named.groupBy("bucket", "label").agg(F.count("*").alias("n"), F.sum("shingles").alias("shingles"))
+    sizes = (parts.groupBy("bucket").agg(F.max(F.struct("n", "shingles", "label")).alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"))
                   .filter("n > main.n")
-                  .select("bucket", F.col("main.label").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("inside"),
-                          F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("outside")).checkpoint())
+                  .select("bucket", F.col("main.label").alias("main"), _blocks(F.col("main.n"), F.col("main.shingles")).alias("inside"),
+                          _blocks(F.col("n") - F.col("main.n"), F.col("shingles") - F.col("main.shingles")).alias("outside")).checkpoint())
     placed = (named.join(sizes, "bucket").withColumn("is_main", F.col("label") == F.col("main"))
               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.when(F.col("is_main"), F.col("inside")).otherwise(F.col("outside")))))
     # Blocks outside meet one another (0, i, j with i <= j) and every block inside (1, inside, outside).
@@ -262,9 +282,8 @@ def similar_components(docs: DataFrame, key: str, text: str, percent: int = 75)
     sets = (rows.join(wanted, "key", "left_semi").mapInPandas(_sets, "n bigint, sum bigint, xor bigint, members binary")
                 .select(set_id, "members").dropDuplicates(["set_id"]).checkpoint())
     strict = _buckets(wanted, "strict")
-    none = classes.select("set_id", F.col("set_id").alias("label")).limit(0)
-    first = components(_links(_tasks(strict, none), sets, percent)).toDF("set_id", "label")
-    second = components(_links(_tasks(loose, first), sets, percent)).toDF("label", "component")
+    first = components(_links(_first_tasks(strict), sets, percent)).toDF("set_id", "label")
+    second = components(_links(_second_tasks(loose, first), sets, percent)).toDF("label", "component")
     # A set's component: that of its label in the first round, if that was connected further.
     named = (classes.select(*alike, "set_id", "key").join(first, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
                     .join(second, "label", "left").select(*alike, "key", F.coalesce("component", "label").alias("component")).checkpoint())
