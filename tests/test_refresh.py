@@ -16,7 +16,7 @@ from tidemark.sources.tables import read_table
 
 def _inputs(spark, root):
     return (read_table(spark, root, "bodies"), read_table(spark, root, "fetch_journal"),
-            body_metadata(spark, root), read_table(spark, root, "cc_rows"))
+            body_metadata(spark, root, read_table(spark, root, "bodies").select("key")), read_table(spark, root, "cc_rows"))
 
 
 def _rows(spark, store):

@@ -15,14 +15,16 @@ from tidemark.functions import dates as D
 from tidemark.functions import keys as K
 from tidemark.functions import urls as U
 from tidemark.operators.dedup import keep_first
+from tidemark.operators.elements import listing_cards
 from tidemark.operators.extract import anchors, card_rows as _card_rows, page_text as _page_text
+from tidemark.plans.bulk import symbol_amounts
 from tidemark.plans.captures import classified_records
-from tidemark.session import run_dir
+from tidemark.session import run_dir, shared_dir
 from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.cdx import cdx_rows, url_key
 from tidemark.sources.payloads import ITEM_COLUMNS, LISTING_COLUMNS, item_rows, listing_rows
 from tidemark.sources.sinks import append_new_rows
-from tidemark.sources.tables import bounded_broadcast, read_table, zoned_timestamps
+from tidemark.sources.tables import LOOKUP_MAX_ROWS, bounded_broadcast, read_table, zoned_timestamps
 
 
 def _decoded(spark: SparkSession, root: str) -> DataFrame:
@@ -55,17 +57,17 @@ def card_rows(spark: SparkSession, root: str) -> DataFrame:
                                                  "tail_id")
 
 
-def key_classes(spark: SparkSession, root: str) -> DataFrame:
-    """(key, cls) of index records; copies of one capture share a class."""
+def key_classes(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+    """(key, cls) of the index records with one of the ``keys``; copies of one capture share a class."""
     rows = classified_records(spark, root).filter(F.col("filename").isNotNull())
-    return (rows.select(K.capture_key("filename", "offset", "length").alias("key"), "cls")
+    return (rows.select(K.capture_key("filename", "offset", "length").alias("key"), "cls").join(keys, "key", "left_semi")
                 .groupBy("key").agg(F.min("cls").alias("cls")))
 
 
 def payload_route(spark: SparkSession, root: str) -> DataFrame:
     """Decoded bodies counted by payload kind and by the class of their capture."""
     d = _decoded(spark, root).select("key", F.coalesce("kind", F.lit("bad")).alias("kind"))
-    j = d.join(key_classes(spark, root), "key", "left")
+    j = d.join(key_classes(spark, root, read_table(spark, root, "bodies").select("key")), "key", "left")
     return (j.groupBy(F.coalesce("cls", F.lit("unknown")).alias("cls"), "kind")
              .agg(F.count(F.lit(1)).alias("n")))
 
@@ -90,10 +92,10 @@ WHERE key IN (SELECT key FROM fetch_journal WHERE status = 'ok')
 """
 
 
-def body_metadata(spark: SparkSession, root: str) -> DataFrame:
-    """(key, url, timestamp, capture_date, country) of every capture key."""
+def body_metadata(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+    """(key, url, timestamp, capture_date, country) of the captures with one of the ``keys``."""
     ir = read_table(spark, root, "index_records").filter(F.col("filename").isNotNull())
-    keyed = ir.select(K.capture_key("filename", "offset", "length").alias("key"), "url", "timestamp")
+    keyed = ir.select(K.capture_key("filename", "offset", "length").alias("key"), "url", "timestamp").join(keys, "key", "left_semi")
     one = keep_first(keyed, ["key"], ["url", "timestamp"], ["url", "timestamp"])
     hosts = bounded_broadcast(read_table(spark, root, "host_countries").select(
         F.col("host").alias("_host"), F.col("country")))
@@ -104,7 +106,28 @@ def body_metadata(spark: SparkSession, root: str) -> DataFrame:
 def body_meta_attach(spark: SparkSession, root: str) -> DataFrame:
     """Capture URL, date and country attached to each body by its key."""
     bodies = read_table(spark, root, "bodies").select("key")
-    return bodies.join(body_metadata(spark, root), "key", "left").select("key", "url", "capture_date", "country")
+    return bodies.join(body_metadata(spark, root, bodies), "key", "left").select("key", "url", "capture_date", "country")
+
+
+def page_listing_records(spark: SparkSession, root: str) -> DataFrame:
+    """Listing records from the cards of archived pages, the first card per page and listing with a price above 0.
+
+    Links without a host belong to that of the page's own URL; they and the
+    capture date are missing where the index does not have the page.
+    """
+    bodies = read_table(spark, root, "bodies")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    # Written once, dealt by key: cutting pages into cards and reading the cards' text need no further shuffle.
+    pages = decode_bodies(bodies).filter(F.col("kind") == "html").select("key", "text").repartition(n, "key").checkpoint()
+    symbols = read_table(spark, root, "price_symbols")
+    cards = listing_cards(pages, [r.symbol for r in symbols.select("symbol").limit(LOOKUP_MAX_ROWS).collect()])
+    priced = symbol_amounts(cards, symbols).filter(F.col("amount") > 0)
+    first = keep_first(priced, ["key", "listing_id"], ["pos"], ["href", "title", "amount", "currency", "location"])
+    meta = body_metadata(spark, root, bodies.select("key"))
+    return first.join(meta, "key", "left").select(
+        "key", "listing_id", "title", F.col("amount").alias("price"), "currency", "location",
+        U.absolute_url("href", U.url_host("url")).alias("url"), "capture_date")
 
 
 BODY_META_ATTACH_SQL = r"""

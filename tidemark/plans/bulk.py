@@ -91,14 +91,20 @@ def price_text_parse(spark: SparkSession, root: str) -> DataFrame:
 PRICE_TEXT_PARSE_SQL = f"SELECT price, {AMOUNT_SQL.format(c='price')} AS value FROM (SELECT DISTINCT price FROM cc_rows)"
 
 
+def symbol_amounts(rows: DataFrame, price_symbols: DataFrame) -> DataFrame:
+    """Add amount and currency to rows with a ``price`` text: its first number, and
+    the currency of the symbol before it (the base currency if unknown)."""
+    symbols = bounded_broadcast(price_symbols.select(F.col("symbol").alias("_symbol"), F.col("currency").alias("_currency")))
+    known = F.when(P.has_digit("price"), F.col("_currency"))
+    return (rows.join(symbols, P.price_symbol("price") == F.col("_symbol"), "left")
+                .withColumn("amount", P.price_amount("price"))
+                .withColumn("currency", F.coalesce(known, F.lit(P.BASE_CURRENCY))).drop("_symbol", "_currency"))
+
+
 def price_symbol_parse(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct bulk price text split into amount and currency."""
-    cc = read_table(spark, root, "cc_rows").select("price").distinct()
-    symbols = bounded_broadcast(read_table(spark, root, "price_symbols"))
-    j = cc.withColumn("symbol", P.price_symbol("price")).join(symbols, "symbol", "left")
-    cur = F.when(P.has_digit("price"), F.coalesce("currency", F.lit(P.BASE_CURRENCY))) \
-           .otherwise(F.lit(P.BASE_CURRENCY))
-    return j.select("price", P.price_amount("price").alias("amount"), cur.alias("currency"))
+    prices = read_table(spark, root, "cc_rows").select("price").distinct()
+    return symbol_amounts(prices, read_table(spark, root, "price_symbols")).select("price", "amount", "currency")
 
 
 PRICE_SYMBOL_PARSE_SQL = f"""

@@ -83,5 +83,5 @@ def body_parse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Bulk rows parsed from the committed bodies not yet in ``cc_rows``."""
     store = f"{run_dir(spark, 'body_parse_refresh')}/rows"
     refresh_bulk_rows(spark, read_table(spark, root, "bodies"), read_table(spark, root, "fetch_journal"),
-                      body_metadata(spark, root), read_table(spark, root, "cc_rows"), store)
+                      body_metadata(spark, root, read_table(spark, root, "bodies").select("key")), read_table(spark, root, "cc_rows"), store)
     return zoned_timestamps(parsed_rows(spark, store))
