@@ -9,13 +9,14 @@ broadcasts it or splits the skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
 from tidemark.functions import price as P
 from tidemark.functions.text import word_count
 from tidemark.operators.quantiles import exact_quantiles
+from tidemark.operators.ranking import rank_within
 from tidemark.session import shared_dir
 from tidemark.sources.tables import LOOKUP_MAX_ROWS, bounded_broadcast
 
@@ -111,8 +112,7 @@ def encode_many(rows: DataFrame, columns: list[str]) -> DataFrame:
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
                                 for c in columns]))
     vals = rows.select(pairs.alias("p")).select("p.*").filter(F.col("value").isNotNull()).distinct()
-    codes = vals.withColumn("code", (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1)
-                            .cast("int")).checkpoint(eager=True)
+    codes = rank_within(vals, "column", "value", "code").withColumn("code", (F.col("code") - 1).cast("int")).checkpoint(eager=True)
     small = codes.limit(LOOKUP_MAX_ROWS + 1).count() <= LOOKUP_MAX_ROWS
     out = rows
     for c in columns:

@@ -40,6 +40,39 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                   .drop("_pid", "_mono", "_off", "_m0"))
 
 
+def rank_within(df: DataFrame, group: str, order: str, name: str = "rank") -> DataFrame:
+    """Add a 1-based row number inside each ``group``, also where one group holds most rows.
+
+    Rows are numbered over the whole frame, and the number before a group's
+    first row is taken off: one small row per group, not one task per group.
+    """
+    ranked = global_row_number(df, [F.col(group), F.col(order)], "_all")
+    first = ranked.groupBy(group).agg(F.min("_all").alias("_first")).withColumnRenamed(group, "_group")
+    return (ranked.join(first, ranked[group] == first["_group"])
+                  .withColumn(name, F.col("_all") - F.col("_first") + 1).drop("_all", "_first", "_group"))
+
+
+def with_previous(df: DataFrame, group: str, order: str, value: str, name: str = "previous") -> DataFrame:
+    """Add the ``value`` of the row just before in the same ``group``; NULL on a group's first row.
+
+    Rows are range partitioned on group and order, so a large group spreads
+    over many tasks.  Only the first row of a partition looks outside: at the
+    last row of the partition before, of which there is one per partition.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Checkpointed, so that every branch sees the same partitions.
+    ranged = df.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    ends = ranged.groupBy("_pid").agg(F.max(F.struct(group, order, value)).alias("_end"))
+    before = ends.select("_pid", F.lag("_end").over(Window.orderBy("_pid")).alias("_before"))
+    inside = F.lag(F.struct(value)).over(Window.partitionBy("_pid", group).orderBy(order))
+    carried = F.when(F.col(f"_before.{group}") == F.col(group), F.col(f"_before.{value}"))
+    return (ranged.withColumn("_inside", inside).join(F.broadcast(before), "_pid")
+                  .withColumn(name, F.when(F.col("_inside").isNotNull(), F.col(f"_inside.{value}")).otherwise(carried))
+                  .drop("_pid", "_inside", "_before"))
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
                     name: str = "rn") -> DataFrame:
     """First ``k`` rows per group in ``order`` with their 1-based position.

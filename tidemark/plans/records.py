@@ -9,7 +9,7 @@ canonical (newest) row per listing and the summary statistics.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
@@ -20,7 +20,7 @@ from tidemark.operators import features as FE
 from tidemark.operators.profile import numeric_summary as _numeric_summary
 from tidemark.operators.profile import one_row, value_counts
 from tidemark.operators.quantiles import exact_quantiles
-from tidemark.operators.ranking import rank_small
+from tidemark.operators.ranking import rank_small, rank_within
 from tidemark.sources.tables import read_table, zoned_timestamps
 
 ENCODED_COLUMNS = ["category", "subcategory", "domain", "currency", "crawl_source"]
@@ -97,8 +97,7 @@ def label_encode(spark: SparkSession, root: str) -> DataFrame:
                                 for c in ENCODED_COLUMNS]))
     vals = lr.select(pairs.alias("p")).select("p.*").distinct()
     known = vals.filter(F.col("value").isNotNull())
-    coded = known.withColumn("code", (F.row_number().over(Window.partitionBy("column").orderBy("value")) - 1)
-                             .cast("int"))
+    coded = rank_within(known, "column", "value", "code").withColumn("code", (F.col("code") - 1).cast("int"))
     nulls = vals.filter(F.col("value").isNull()).withColumn("code", F.lit(-1))
     return coded.unionByName(nulls)
 
