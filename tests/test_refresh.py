@@ -1,47 +1,64 @@
-"""Resumable body parsing: a rerun adds nothing, a stopped run resumes exactly."""
+"""Stores that are filled run by run: nothing twice, nothing lost, whatever the runs."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from oracle import assert_same
 from table_folders import sf_dir
 from tidemark.functions import keys as K
-from tidemark.plans.archive import body_metadata, committed_keys
-from tidemark.plans.refresh import BULK_COLUMNS, parsed_rows, refresh_bulk_rows
+from tidemark.plans import archive
+from tidemark.plans.archive import RICH_ROWS_FROM_PAYLOADS_SQL, committed_keys
+from tidemark.plans.refresh import BULK_COLUMNS, bulk_store, parsed_rows, refresh_bulk_rows
+from tidemark.sources.store import RunStore
 from tidemark.sources.tables import read_table
 
 
-def _inputs(spark, root):
-    return (read_table(spark, root, "bodies"), read_table(spark, root, "fetch_journal"),
-            body_metadata(spark, root, read_table(spark, root, "bodies").select("key")), read_table(spark, root, "cc_rows"))
+def new_folder() -> str:
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
-def _rows(spark, store):
-    cols = [c for c in BULK_COLUMNS if c != "loaded_at"]
-    return parsed_rows(spark, store).select(*cols)
+def test_rerun_adds_nothing_and_a_stopped_run_resumes(spark):
+    root = sf_dir("sf0.01")
+    full, part = bulk_store(spark, new_folder()), bulk_store(spark, new_folder())
+    assert refresh_bulk_rows(spark, root, full, bodies_per_commit=10) > 30
+    assert refresh_bulk_rows(spark, root, full) == 0
 
+    bodies = read_table(spark, root, "bodies")
+    first = refresh_bulk_rows(spark, root, part, bodies.filter(K.key_bucket("key", 3) == 0))
+    assert 0 < first < refresh_bulk_rows(spark, root, part)
+    a, b = (parsed_rows(s).select([c for c in BULK_COLUMNS if c != "loaded_at"]) for s in (full, part))
+    assert a.count() > 10 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-def test_rerun_adds_nothing_and_stop_resumes(spark):
-    root = sf_dir("sf0.01")
-    bodies, journal, meta, cc = _inputs(spark, root)
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    full = os.path.join(scratch, "full")
-    n1 = refresh_bulk_rows(spark, bodies, journal, meta, cc, full, chunks=2)
-    n2 = refresh_bulk_rows(spark, bodies, journal, meta, cc, full, chunks=2)
-    assert n1 > 0 and n2 == 0
-
-    # A run that stopped after its first chunk, then ran again in full.
-    part = os.path.join(scratch, "part")
-    first = bodies.filter(K.key_bucket("key", 2) == 0)
-    refresh_bulk_rows(spark, first, journal, meta, cc, part, chunks=2)
-    refresh_bulk_rows(spark, bodies, journal, meta, cc, part, chunks=2)
-    a, b = _rows(spark, full), _rows(spark, part)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-    # Only committed bodies that were not parsed before are parsed.
-    keys = parsed_rows(spark, full).select(F.col("bodyhash").alias("key")).distinct()
-    assert keys.join(committed_keys(journal), "key", "left_anti").count() == 0
-    assert keys.join(cc.select(F.col("bodyhash").alias("key")), "key", "left_semi").count() == 0
+    keys = parsed_rows(full).select(F.col("bodyhash").alias("key")).distinct()
+    assert keys.join(committed_keys(read_table(spark, root, "fetch_journal")), "key", "left_anti").count() == 0
+    assert keys.join(read_table(spark, root, "cc_rows").select(F.col("bodyhash").alias("key")), "key", "left_semi").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rich_rows_of_two_runs_equal_one(spark, folder):
+    root = sf_dir(folder)
+    payloads = read_table(spark, root, "api_payloads")
+    store = archive.rich_store(spark, new_folder())
+    first = archive.store_rich_rows(payloads.filter("capture_ts < '20250101'"), store)
+    second = archive.store_rich_rows(payloads, store)
+    assert first > 0 and second > 0 and archive.store_rich_rows(payloads, store) == 0
+    assert assert_same(archive.stored_rich_rows(store), root, RICH_ROWS_FROM_PAYLOADS_SQL) == first + second
+
+
+def test_store_takes_each_key_once_and_reads_only_touched_buckets(spark):
+    store = RunStore(spark, new_folder(), ("a", "b"), buckets=8)
+    schema = "a int, b string, c int"
+    assert store.rows() is None
+    assert store.append(spark.createDataFrame([(1, None, 1), (1, None, 2), (2, "x", 3)], schema), "one") == 3
+    assert store.append(spark.createDataFrame([(5, "y", 3)], schema), "one") == 0  # the run has finished before
+    assert store.append(spark.createDataFrame([(1, None, 9), (3, "x", 4)], schema), "two") == 1
+    assert store.append(spark.createDataFrame([], schema)) == 0
+    # Rows of a run that stopped before its commit.
+    spark.createDataFrame([(7, "z", 7, 0)], schema + ", _bucket int").write.partitionBy("_bucket").parquet(f"{store.path}/rows/_run=r-stopped")
+    assert sorted(r["c"] for r in store.rows().collect()) == [1, 2, 3, 4]
+    plan = store.missing(spark.createDataFrame([(3, "x", 4)], schema))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [_bucket" in plan or "_bucket" in plan.split("PartitionFilters:")[1].split("]")[0]

@@ -19,11 +19,11 @@ from tidemark.operators.elements import listing_cards
 from tidemark.operators.extract import anchors, card_rows as _card_rows, page_text as _page_text
 from tidemark.plans.bulk import symbol_amounts
 from tidemark.plans.captures import classified_records
-from tidemark.session import run_dir, shared_dir
+from tidemark.session import shared_dir
 from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.cdx import cdx_rows, url_key
 from tidemark.sources.payloads import ITEM_COLUMNS, LISTING_COLUMNS, item_rows, listing_rows
-from tidemark.sources.sinks import append_new_rows
+from tidemark.sources.store import RunStore
 from tidemark.sources.tables import LOOKUP_MAX_ROWS, bounded_broadcast, read_table, zoned_timestamps
 
 
@@ -319,11 +319,18 @@ def rich_rows(payloads: DataFrame) -> DataFrame:
     return kept.select(*RICH_COLUMNS)
 
 
-def rich_rows_from_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Rich listing rows of archived API payloads, de-duplicated across runs."""
-    store = f"{run_dir(spark, 'rich_rows')}/rows"
-    append_new_rows(spark, rich_rows(read_table(spark, root, "api_payloads")), store, RICH_KEYS)
-    return spark.read.parquet(store).select(*RICH_COLUMNS)
+def rich_store(spark: SparkSession, path: str) -> RunStore:
+    """The store of rich rows below ``path``: one row per source, capture time, listing and country."""
+    return RunStore(spark, path, tuple(RICH_KEYS))
+
+
+def store_rich_rows(payloads: DataFrame, store: RunStore) -> int:
+    """Add the rich rows of archived API payloads that no earlier run has stored; returns their number."""
+    return store.append(rich_rows(payloads))
+
+
+def stored_rich_rows(store: RunStore) -> DataFrame:
+    return store.rows().select(*RICH_COLUMNS)
 
 
 RICH_ROWS_FROM_PAYLOADS_SQL = "WITH " + ITEM_SQL_CTE + ", " + LISTING_SQL_CTE + """

@@ -10,6 +10,7 @@ the chunk in flight and a restart skips every body already written.
 from __future__ import annotations
 
 import datetime
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,13 @@ from pyspark.sql import functions as F
 from tidemark.functions import keys as K
 from tidemark.operators.extract import card_rows
 from tidemark.plans.archive import body_metadata, committed_keys
-from tidemark.session import run_dir
 from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.payloads import item_rows, listing_rows
-from tidemark.sources.sinks import read_if_exists
+from tidemark.sources.store import RunStore
 from tidemark.sources.tables import read_table, zoned_timestamps
 
 BULK_COLUMNS = ["guid", "title", "price", "capture_ts", "source", "country", "bodyhash", "loaded_at"]
-CHUNKS = 4
+BODIES_PER_COMMIT = 1_000_000
 
 
 def parse_decoded(decoded: DataFrame) -> DataFrame:
@@ -45,43 +45,35 @@ def parse_decoded(decoded: DataFrame) -> DataFrame:
     return cards.unionByName(items).unionByName(lists)
 
 
-def refresh_bulk_rows(spark: SparkSession, bodies: DataFrame, journal: DataFrame, metadata: DataFrame,
-                      parsed_keys: DataFrame, store: str, chunks: int = CHUNKS) -> int:
-    """Parse committed, unparsed bodies into ``store``; returns bodies parsed."""
-    done = read_if_exists(spark, store)
-    todo = bodies.join(committed_keys(journal), "key", "left_semi").join(
-        parsed_keys.select(F.col("bodyhash").alias("key")).distinct(), "key", "left_anti")
-    if done is not None:
-        todo = todo.join(done.select(F.col("bodyhash").alias("key")).distinct(), "key", "left_anti")
-    todo = todo.withColumn("_chunk", K.key_bucket("key", chunks))
-    parsed = 0
-    for c in range(chunks):
-        part = todo.filter(F.col("_chunk") == c).drop("_chunk")
-        dec = decode_bodies(part).join(metadata.select("key", "timestamp", "country"), "key", "left")
-        dec = dec.checkpoint(eager=True)
-        n = dec.count()
-        if n == 0:
-            continue
-        rows = parse_decoded(dec)
-        markers = dec.select(F.lit(None).cast("string").alias("guid"), F.lit(None).cast("string").alias("title"),
-                             F.lit(None).cast("string").alias("price"), F.col("timestamp").alias("capture_ts"),
-                             F.lit("marker").alias("source"), "country", F.col("key").alias("bodyhash"))
+def bulk_store(spark: SparkSession, path: str) -> RunStore:
+    """The store of parsed rows below ``path``, keyed by the body they come from."""
+    return RunStore(spark, path, ("bodyhash",))
+
+
+def refresh_bulk_rows(spark: SparkSession, root: str, store: RunStore, bodies: DataFrame | None = None,
+                      bodies_per_commit: int = BODIES_PER_COMMIT) -> int:
+    """Parse the fetched ``bodies`` (by default all) that neither ``cc_rows`` nor the store has; returns their number."""
+    bodies = read_table(spark, root, "bodies") if bodies is None else bodies
+    parsed = read_table(spark, root, "cc_rows").select(F.col("bodyhash").alias("key"))
+    open_keys = (bodies.select("key").join(committed_keys(read_table(spark, root, "fetch_journal")), "key", "left_semi")
+                       .join(parsed, "key", "left_anti").withColumnRenamed("key", "bodyhash"))
+    todo = store.missing(open_keys).withColumnRenamed("bodyhash", "key").checkpoint()
+    n = todo.count()
+    chunks = math.ceil(n / bodies_per_commit)
+    metadata = body_metadata(spark, root, todo).select("key", "timestamp", "country").checkpoint() if n else None
+    for chunk in range(chunks):
+        part = bodies.join(todo.filter(K.key_bucket("key", chunks) == chunk), "key", "left_semi")
+        decoded = decode_bodies(part).join(metadata, "key", "left").checkpoint()
+        marker = [F.lit(None).cast("string").alias(c) for c in ("guid", "title", "price")]
+        markers = decoded.select(*marker, F.col("timestamp").alias("capture_ts"), F.lit("marker").alias("source"), "country",
+                                 F.col("key").alias("bodyhash"))
         # One load time per commit, fixed before the write: a retried task
         # stamps its rows like every other task of the commit.
         loaded = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-        out = rows.unionByName(markers).withColumn("loaded_at", F.lit(loaded).cast("timestamp_ntz"))
-        out.write.mode("append").parquet(store)
-        parsed += n
-    return parsed
-
-
-def parsed_rows(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).filter(F.col("source") != "marker").select(*BULK_COLUMNS)
+        store.append(parse_decoded(decoded).unionByName(markers).withColumn("loaded_at", F.lit(loaded).cast("timestamp_ntz")))
+    return n
 
 
-def body_parse_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Bulk rows parsed from the committed bodies not yet in ``cc_rows``."""
-    store = f"{run_dir(spark, 'body_parse_refresh')}/rows"
-    refresh_bulk_rows(spark, read_table(spark, root, "bodies"), read_table(spark, root, "fetch_journal"),
-                      body_metadata(spark, root, read_table(spark, root, "bodies").select("key")), read_table(spark, root, "cc_rows"), store)
-    return zoned_timestamps(parsed_rows(spark, store))
+def parsed_rows(store: RunStore) -> DataFrame:
+    """The listing rows of all stored bodies."""
+    return zoned_timestamps(store.rows().filter(F.col("source") != "marker").select(*BULK_COLUMNS))
