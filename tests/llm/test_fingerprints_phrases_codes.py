@@ -124,6 +124,14 @@ def test_collocations_equal_brute_force_whatever_the_sample(spark, share):
     assert phrases.collocations(phrases.frequent_phrases(docs.limit(0), "doc_id", "text", "lang")).count() == 0
 
 
+def test_phrases_have_the_same_hash_read_whole_or_word_by_word():
+    words, _, piece = phrases.split_words(["é b c a b c dd".encode()])
+    groups = pa.array(["en"])
+    counted = pa.Table.from_batches(phrases.count_window(words, np.zeros(7, np.int64), groups, piece, 7, 4, phrases.Proposed(), None))
+    hashed = phrases.phrase_hashes(phrases._hashes(pa.array(["en"] * len(counted))), counted["phrase"].combine_chunks())
+    assert counted["slot"].to_pylist() == phrases._slots(hashed).to_pylist() and len(set(hashed.tolist())) == len(hashed)
+
+
 def test_phrases_over_window_ends_are_counted_once():
     words, _, piece = phrases.split_words([b"a b a b c. a b a", b"b a b"])
     assert words.to_pylist() == "a b a b c a b a b a b".split()

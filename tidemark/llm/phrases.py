@@ -36,7 +36,7 @@ RUN_BYTES = 4_000_000
 BITMAP_BITS = 1 << 15  # bits in one row of a Spark bitmap aggregate
 MOST_BITS = 1 << 28
 SPACE = pa.scalar(" ", pa.large_string())
-COUNTS = "grp string, phrase string, hash bigint, n bigint"
+COUNTS = "grp string, phrase string, slot int, n bigint"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -56,6 +56,26 @@ def _hashes(values: pa.Array) -> np.ndarray:
     return _mix(sums[offsets[1:] - offsets[0]] - sums[offsets[:-1] - offsets[0]])
 
 
+def phrase_hashes(group_hashes: np.ndarray, phrases: pa.Array) -> np.ndarray:
+    """Hash of every phrase in its group, as its words are read one after the other."""
+    words = pc.split_pattern(phrases.cast(pa.large_string()), " ")
+    starts, word_hashes = words.offsets.to_numpy(), _hashes(words.flatten())
+    length = np.diff(starts)
+    hashed = _mix(group_hashes + word_hashes[starts[:-1]]) if len(phrases) else group_hashes
+    for i in range(1, int(length.max(initial=0))):
+        at = np.flatnonzero(length > i)
+        hashed[at] = _longer(hashed[at], word_hashes[starts[at] + i])
+    return hashed
+
+
+def _longer(hashed: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+    return _mix(hashed * np.uint64(31) + word_hashes)
+
+
+def _slots(hashes: np.ndarray) -> pa.Array:
+    return pa.array((hashes & np.uint64(MOST_BITS - 1)).astype(np.int32))
+
+
 def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words in order, with the number of their text and of the piece between two breaks that holds them."""
     raw = np.frombuffer(b"\n" + b"\n".join(texts).lower() + b"\n", np.uint8)
@@ -106,7 +126,7 @@ def count_window(words: pa.Array, group: np.ndarray, groups: pa.Array, piece: np
         n = np.bincount(code[new], minlength=len(text))
         shown = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays([owner.take(pa.array(shown)).cast(pa.string()), text.take(pa.array(shown)).cast(pa.string()),
-                                          pa.array(hashed[shown].view(np.int64)), pa.array(n[shown])], ["grp", "phrase", "hash", "n"])
+                                          _slots(hashed[shown]), pa.array(n[shown])], ["grp", "phrase", "slot", "n"])
         if length == longest or len(code) < 2:
             return
         # Phrases one word longer: both phrases within them go on, and they end in the same piece.
@@ -123,14 +143,14 @@ def count_window(words: pa.Array, group: np.ndarray, groups: pa.Array, piece: np
         code = np.zeros(len(live), np.int64)
         code[at] = longer
         head, tail = pa.array(distinct // singles), pa.array(distinct % singles)
-        hashed = _mix(hashed[distinct // singles] * np.uint64(31) + last_hash[distinct % singles])
+        hashed = _longer(hashed[distinct // singles], last_hash[distinct % singles])
         owner, text = owner.take(head), pc.binary_join_element_wise(text.take(head), last.take(tail), SPACE)
         if not len(distinct):
             return
 
 
 def _window_counts(rows: DataFrame, longest: int, proposed: Proposed, counted: Proposed | None = None) -> DataFrame:
-    """(grp, phrase, hash, n) of every window of ``rows``; the empty phrase of a group counts its words."""
+    """(grp, phrase, slot, n) of every window of ``rows``; the empty phrase of a group counts its words."""
     shared = rows.sparkSession.sparkContext.broadcast((proposed, counted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +163,8 @@ def _window_counts(rows: DataFrame, longest: int, proposed: Proposed, counted: P
                 group = of_text[a:b][text].astype(np.int64)
                 if shared.value[1] is None:
                     n = np.bincount(group, minlength=len(groups))
-                    yield pa.RecordBatch.from_arrays([groups.cast(pa.string()), pa.array([""] * len(groups)), pa.array(np.zeros(len(n), np.int64)),
-                                                      pa.array(n)], ["grp", "phrase", "hash", "n"])
+                    yield pa.RecordBatch.from_arrays([groups.cast(pa.string()), pa.array([""] * len(groups)), pa.array(np.zeros(len(n), np.int32)),
+                                                      pa.array(n)], ["grp", "phrase", "slot", "n"])
                 for i in range(0, len(words), WINDOW):
                     part = slice(i, i + WINDOW + longest - 1)
                     yield from count_window(words[part], group[part], groups, piece[part], WINDOW, longest, *shared.value)
@@ -153,17 +173,25 @@ def _window_counts(rows: DataFrame, longest: int, proposed: Proposed, counted: P
 
 
 def _total(counts: DataFrame, least: int) -> DataFrame:
-    """(grp, phrase, hash, n) of the phrases that occur ``least`` times or more, and of the empty one."""
+    """(grp, phrase, n) of the phrases that occur ``least`` times or more, and of the empty one."""
     # Every window counts a phrase once, so another aggregation before the shuffle would find little to add up.
     n = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = counts.repartition(n, "grp", "phrase").groupBy("grp", "phrase").agg(F.sum("n").alias("n"), F.min("hash").alias("hash"))
+    total = counts.select("grp", "phrase", "n").repartition(n, "grp", "phrase").groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
     return total.filter((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
-def _bits(phrases: DataFrame, size: int) -> np.ndarray:
-    """A bitmap of ``size`` bits with those of the phrases' hashes set."""
-    at = F.col("hash").bitwiseAND(size - 1)
-    rows = (phrases.groupBy(F.shiftright(at, 15).alias("row")).agg(F.bitmap_construct_agg(at.bitwiseAND(BITMAP_BITS - 1)).alias("bits")))
+def _slots_of(phrases: DataFrame) -> DataFrame:
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([_slots(phrase_hashes(_hashes(batch.column("grp")), batch.column("phrase")))], ["slot"])
+
+    return phrases.filter("phrase != ''").select("grp", "phrase").mapInArrow(hashed, "slot int")
+
+
+def _bits(slots: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of ``size`` bits with those of the ``slots`` set."""
+    at = F.col("slot").bitwiseAND(size - 1)
+    rows = slots.groupBy(F.shiftright(at, 15).alias("row")).agg(F.bitmap_construct_agg(at.bitwiseAND(BITMAP_BITS - 1)).alias("bits"))
     bits = np.zeros(size // 8, np.uint8)
     for r in rows.toLocalIterator():
         bits[r["row"] * BITMAP_BITS // 8:(r["row"] + 1) * BITMAP_BITS // 8] = np.frombuffer(r["bits"], np.uint8)
@@ -185,13 +213,13 @@ def frequent_phrases(docs: DataFrame, key: str, text: str, group: str, least: in
     rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(missing)).alias("grp"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
                        F.col(key).alias("key"))
     sample = rows.filter(F.pmod(F.xxhash64("key"), F.lit(share)) == 0).select("grp", "text")
-    likely = (_window_counts(sample, longest, Proposed()).filter("phrase != ''").groupBy("hash").agg(F.sum("n").alias("n"))
-              .filter(F.col("n") >= max(1, least // share // 2 + 1)).select("hash").checkpoint())
+    likely = (_window_counts(sample, longest, Proposed()).filter("phrase != ''").groupBy("slot").agg(F.sum("n").alias("n"))
+              .filter(F.col("n") >= max(1, least // share // 2 + 1)).select("slot").checkpoint())
     size = min(MOST_BITS, max(1 << 20, 1 << (16 * likely.count()).bit_length()))
     rows = rows.select("grp", "text")
     proposed = Proposed(_bits(likely, size))
     found = _total(_window_counts(rows, longest, proposed), least).checkpoint()
-    frequent = Proposed(proposed.bits | _bits(found.filter("phrase != ''"), size))
+    frequent = Proposed(proposed.bits | _bits(_slots_of(found), size))
     if (frequent.bits != proposed.bits).any():  # part of the border is frequent
         found = found.unionByName(_total(_window_counts(rows, longest, frequent, proposed), least).checkpoint())
     return found.select("grp", "phrase", "n")
