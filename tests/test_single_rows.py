@@ -70,3 +70,14 @@ def test_manifest_at_a_used_path_replaces_all_buckets(spark):
     for bucket in (1, 2):
         write_manifest(spark.createDataFrame([("k", bucket)], "key string, bucket int"), path)
     assert [r["bucket"] for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_text_after_a_json_value_is_not_json(spark):
+    table = '[["timestamp","original"],["2024","a"]]'
+    pages = [table, table + " ", table + " [1]", table + "]", table[:-1], "[]", "", None]
+    got = cdx_rows(spark.createDataFrame([("h", i, p) for i, p in enumerate(pages)], "host string, page bigint, body string"))
+    assert sorted(r["page"] for r in got.collect()) == [0, 1]
+    item = json.dumps({"advert": {"guid": "g"}})
+    rows = [(p, str(i), "ke") for i, p in enumerate([item, f" {item} ", item + ' {"a":1}', item + "}", item[:-1], "<html>{}"])]
+    got = item_rows(spark.createDataFrame(rows, "payload string, capture_ts string, country string"))
+    assert sorted(r["capture_ts"] for r in got.collect()) == ["0", "1"]

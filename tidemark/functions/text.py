@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TAG_PATTERN = r"<[^>]*>"
 BLANK_RUN = r"[ \t\r\n]+"
@@ -67,3 +68,16 @@ def nonempty(c: Column | str) -> Column:
     """NULL for blank text, else the value as given."""
     x = _c(c)
     return F.when(F.trim(x) != "", x)
+
+
+def whole_json(text: Column | str, schema: T.DataType) -> Column:
+    """The value of a text that is one valid JSON value of ``schema``, else NULL.
+
+    A JSON reader stops at the end of the first value, so the text is read as
+    one field with another field behind it, which must still be found.
+    """
+    corrupt = "_corrupt"
+    around = T.StructType([T.StructField("value", schema), T.StructField("end", T.IntegerType()), T.StructField(corrupt, T.StringType())])
+    read = F.from_json(F.concat(F.lit('{"value":'), _c(text), F.lit(',"end":1}')), around,
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
+    return F.when(read[corrupt].isNull() & (read["end"] == 1), read["value"])

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.text import whole_json
 
 CDX_FIELDS = ["timestamp", "original", "mimetype", "statuscode", "digest", "length"]
 
@@ -15,8 +18,8 @@ def cdx_rows(pages: DataFrame) -> DataFrame:
     fields in another order still reads right.  Pages that are not a valid
     JSON array, or '[]', give no rows; repeated captures are kept.
     """
-    arr = F.from_json("body", "array<array<string>>", {"mode": "PERMISSIVE"})
-    p = pages.select("host", "page", arr.alias("_a")).filter(F.col("body").rlike(r"\]\s*$") & (F.size("_a") > 1))
+    arr = whole_json("body", T.ArrayType(T.ArrayType(T.StringType())))
+    p = pages.select("host", "page", arr.alias("_a")).filter(F.size("_a") > 1)
     ex = p.select("host", "page", F.col("_a")[0].alias("_h"),
                   F.explode(F.slice("_a", 2, F.size("_a") - 1)).alias("_r"))
     cols = []

@@ -14,15 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.text import whole_json
+
 _S = T.StringType()
 _IMAGES = T.ArrayType(T.StructType([T.StructField("url", _S)]))
 _BADGE = T.StructType([T.StructField("label", _S)])
 
-# Filled by from_json with the raw text when a payload is not valid JSON
-# (truncated bodies would otherwise yield partial structs).
-CORRUPT = "_corrupt"
-_CORRUPT_FIELD = T.StructField(CORRUPT, _S)
-
 ITEM_SCHEMA = T.StructType([
     T.StructField("advert", T.StructType([
         T.StructField("guid", _S), T.StructField("title", _S), T.StructField("images", _IMAGES),
@@ -40,7 +37,6 @@ ITEM_SCHEMA = T.StructType([
         T.StructField("web_url", _S),
         T.StructField("og_image_list", T.ArrayType(T.ArrayType(_S))),
     ])),
-    _CORRUPT_FIELD,
 ])
 
 ADVERT_SCHEMA = T.StructType([
@@ -55,7 +51,6 @@ LISTING_SCHEMA = T.StructType([
     T.StructField("adverts_list", T.StructType([
         T.StructField("adverts", T.ArrayType(ADVERT_SCHEMA)),
     ])),
-    _CORRUPT_FIELD,
 ])
 
 ITEM_COLUMNS = ["guid", "title", "price", "category_id", "category_name", "seller_id", "seller_name", "phone",
@@ -79,9 +74,7 @@ def _object_payload(payload: Column) -> Column:
 
 def _parse(payload: Column, schema: T.StructType) -> Column:
     """Parsed payload, NULL unless the whole text is one valid JSON object."""
-    opts = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
-    j = F.from_json(payload, schema, opts)
-    return F.when(_object_payload(payload) & j[CORRUPT].isNull(), j)
+    return F.when(_object_payload(payload), whole_json(payload, schema))
 
 
 def number_text(text: Column) -> Column:
