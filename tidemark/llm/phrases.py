@@ -174,9 +174,7 @@ def _window_counts(rows: DataFrame, longest: int, proposed: Proposed, counted: P
 
 def _total(counts: DataFrame, least: int) -> DataFrame:
     """(grp, phrase, n) of the phrases that occur ``least`` times or more, and of the empty one."""
-    # Every window counts a phrase once, so another aggregation before the shuffle would find little to add up.
-    n = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = counts.select("grp", "phrase", "n").repartition(n, "grp", "phrase").groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
+    total = counts.groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
     return total.filter((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
