@@ -23,17 +23,18 @@ _ONE = "_all"
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str, probs: dict[str, float],
-                    partitions: int | None = None) -> DataFrame:
+                    partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """One row per group with one column per entry of ``probs`` and ``n``.
 
-    NULL values are ignored; repeats count.  With no group columns the result
+    NULL values are ignored; repeats count.  A row counts as often as its
+    whole-number ``weight`` says, once if none is named.  With no group columns the result
     has one row (no row at all when there are no values).
     """
     spark = df.sparkSession
     keys = list(group) if group else [_ONE]
     base = df if group else df.withColumn(_ONE, F.lit(0))
     counts = (base.filter(F.col(value).isNotNull())
-                  .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+                  .groupBy(*keys, value).agg(F.sum(F.col(weight) if weight else F.lit(1)).alias("_c")))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k) for k in keys] + [F.col(value)]
     # Checkpointed so every branch below sees the same range boundaries and

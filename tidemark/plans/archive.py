@@ -8,7 +8,7 @@ the decode, since Spark cannot push a filter through a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import dates as D
@@ -18,7 +18,7 @@ from tidemark.operators.dedup import keep_first
 from tidemark.operators.elements import listing_cards
 from tidemark.operators.extract import anchors, card_rows as _card_rows, page_text as _page_text
 from tidemark.plans.bulk import symbol_amounts
-from tidemark.plans.captures import classified_records
+from tidemark.plans.captures import classified_records, manifest_frame
 from tidemark.session import shared_dir
 from tidemark.sources.bodies import decode_bodies
 from tidemark.sources.cdx import cdx_rows, url_key
@@ -92,6 +92,29 @@ WHERE key IN (SELECT key FROM fetch_journal WHERE status = 'ok')
 """
 
 
+FUNNEL_STAGES = ("attempted", "fetched", "stored", "decoded", "parsed")
+
+
+def capture_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Captures of the manifest per crawl and class, how many of them reached each stage, and the listings they gave."""
+    shared_dir(spark)
+    manifest = manifest_frame(spark, root).select("key", "coll", "cls").checkpoint()
+
+    def reached(rows: DataFrame, **stages: Column) -> DataFrame:
+        return rows.select("key", *[stages.get(name, F.lit(False)).alias(name) for name in FUNNEL_STAGES])
+
+    parsed = (read_table(spark, root, "cc_rows").select(F.col("bodyhash").alias("key"), F.nullif(F.trim("guid"), F.lit("")).alias("guid"))
+                                                .distinct().join(manifest, "key"))
+    facts = (reached(read_table(spark, root, "fetch_journal"), attempted=F.lit(True), fetched=F.coalesce(F.col("status") == "ok", F.lit(False)))
+             .unionByName(reached(_decoded(spark, root).select("key", "ok"), stored=F.lit(True), decoded=F.col("ok")))
+             .unionByName(reached(parsed, parsed=F.lit(True)))
+             .groupBy("key").agg(*[F.max(name).alias(name) for name in FUNNEL_STAGES]))
+    counts = manifest.join(facts, "key", "left").groupBy("coll", "cls").agg(
+        F.count("*").alias("captures"), *[F.count_if(name).alias(name) for name in FUNNEL_STAGES])
+    listings = parsed.groupBy("coll", "cls").agg(F.count_distinct("guid").alias("listings"))
+    return counts.join(listings, ["coll", "cls"], "left").withColumn("listings", F.coalesce("listings", F.lit(0)))
+
+
 def body_metadata(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
     """(key, url, timestamp, capture_date, country) of the captures with one of the ``keys``."""
     ir = read_table(spark, root, "index_records").filter(F.col("filename").isNotNull())

@@ -46,7 +46,8 @@ def _time_sql(c: str, date_only: bool) -> str:
 
 
 TIME_SQL = _time_sql("capture_ts", False)
-DATE_SQL = f"CAST({_time_sql('capture_ts', True)} AS DATE)"
+STAMP_SQL = _time_sql("capture_ts", True)
+DATE_SQL = f"CAST({STAMP_SQL} AS DATE)"
 
 HISTORY_SQL_CTE = f"""
 hc AS (SELECT trim(guid) AS guid, {TIME_SQL} AS t, {AMOUNT_SQL.format(c='price')} AS price, bodyhash FROM cc_rows),

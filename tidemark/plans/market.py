@@ -1,14 +1,16 @@
-"""Market movement: price changes of listings, and monthly reports per country and category."""
+"""Market movement: price changes of listings, monthly reports and forecasts per country and category, and price features as known at the time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.history import bulk_captures
 from tidemark.operators.quantiles import exact_quantiles
 from tidemark.operators.ranking import with_previous
 from tidemark.plans.bulk import AMOUNT_SQL, TIME_SQL
+from tidemark.plans.records import priced as priced_records
+from tidemark.session import shared_dir
 from tidemark.sources.tables import bounded_broadcast, read_table, zoned_timestamps
 
 
@@ -72,3 +74,77 @@ m AS (SELECT month, country, category, count(*) AS listings, count(*) FILTER (WH
 SELECT m.month, m.country, m.category, m.listings, m.new_listings, m.median_price, 100 * (m.median_price / nullif(p.median_price, 0) - 1) AS pct_change
 FROM m LEFT JOIN m p ON p.country = m.country AND p.category = m.category AND p.month = m.month - INTERVAL 1 MONTH
 """
+
+
+PRIOR_LISTINGS = 5
+
+
+def price_forecast(spark: SparkSession, root: str, prior: float = PRIOR_LISTINGS) -> DataFrame:
+    """Next month's median price per country and category, and the forecast that each past month would have had.
+
+    A forecast is the mean log median of the months before, weighted by their
+    listings, drawn towards that of the category in all countries as if by
+    ``prior`` more listings.  Later months never enter a forecast.
+    """
+    shared_dir(spark)
+    known = monthly_market_report(spark, root).select("month", "country", "category", "listings", "median_price").checkpoint()
+    last = known.agg(F.max("month")).first()[0]
+    # From here on there is one row per month, country and category.
+    series = known.filter("median_price > 0").withColumn("logs", F.col("listings") * F.log("median_price"))
+    ahead = series.select("country", "category").distinct().select(
+        F.add_months(F.lit(last).cast("date"), 1).alias("month"), "country", "category", F.lit(0).cast("bigint").alias("listings"),
+        F.lit(None).cast("double").alias("median_price"), F.lit(0.0).alias("logs"))
+    months = series.unionByName(ahead)
+
+    def before(*group: str) -> tuple[Column, Column]:
+        w = Window.partitionBy(*group).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        return F.sum("logs").over(w), F.sum("listings").over(w)
+
+    logs, weight = before("category")
+    everywhere = (months.groupBy("category", "month").agg(F.sum("logs").alias("logs"), F.sum("listings").alias("listings"))
+                        .select("category", "month", (logs / weight).alias("usual")))
+    logs, weight = before("country", "category")
+    own = months.withColumns({"past": logs, "weight": weight}).filter("weight IS NOT NULL")
+    return own.join(everywhere, ["category", "month"]).select(
+        "month", "country", "category", "median_price", F.exp((F.col("past") + prior * F.col("usual")) / (F.col("weight") + prior)).alias("forecast"))
+
+
+MEDIAN_DAYS = 30
+
+
+def point_in_time_features(spark: SparkSession, root: str, median_days: int = MEDIAN_DAYS) -> DataFrame:
+    """Training rows for price models whose features use earlier days only.
+
+    Listings are reduced to one row per day before any window, and prices of a
+    category to their counts per day before each day is added to the
+    ``median_days`` days that look back on it.
+    """
+    rows = (priced_records(spark, root).filter("timestamp IS NOT NULL").select("guid", "timestamp", "category", "base")
+                                       .withColumn("day", F.col("timestamp").cast("date")))
+    known = F.when(F.col("base").isNotNull(), F.struct("timestamp", "base"))
+    days = Window.partitionBy("guid").orderBy("day")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    history = rows.groupBy("guid", "day").agg(F.max(known).alias("latest")).select(
+        "guid", "day", (F.row_number().over(days) - 1).cast("bigint").alias("seen_days"),
+        F.datediff("day", F.min("day").over(days)).alias("days_known"),
+        F.last("latest", ignorenulls=True).over(earlier)["base"].alias("previous_base"))
+    prices = rows.filter("base IS NOT NULL").groupBy("category", "day", "base").agg(F.count("*").alias("n"))
+    seen_from = prices.select("category", "base", "n", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", median_days))).alias("day"))
+    medians = exact_quantiles(seen_from, ["category", "day"], "base", {"category_median": 0.5}, weight="n").drop("n")
+    ratio = F.coalesce(F.try_divide("previous_base", "category_median"), F.lit(1.0))
+    return zoned_timestamps(rows.join(history, ["guid", "day"]).join(medians, ["category", "day"], "left").select(
+        "guid", "timestamp", "category", "base", "seen_days", "days_known", "previous_base", "category_median", ratio.alias("ratio")))
+
+
+POINT_IN_TIME_FEATURES_SQL = """
+WITH b AS (SELECT guid, timestamp, category, CAST(timestamp AS DATE) AS day, coalesce(price_kes, price_original * coalesce(f.rate, 1.0)) AS base
+           FROM listing_records l LEFT JOIN fx_rates f ON f.currency = l.currency WHERE timestamp IS NOT NULL),
+g AS (SELECT t.guid, t.day, count(DISTINCT b.day) AS seen_days, CAST(coalesce(date_diff('day', min(b.day), t.day), 0) AS INTEGER) AS days_known,
+             arg_max(b.base, (b.timestamp, b.base)) FILTER (WHERE b.base IS NOT NULL) AS previous_base
+      FROM (SELECT DISTINCT guid, day FROM b) t LEFT JOIN b ON b.guid = t.guid AND b.day < t.day GROUP BY t.guid, t.day),
+m AS (SELECT t.category, t.day, median(b.base) AS category_median
+      FROM (SELECT DISTINCT category, day FROM b) t JOIN b ON b.category = t.category AND b.day < t.day AND b.day >= t.day - 30 GROUP BY ALL)
+SELECT b.guid, b.timestamp, b.category, b.base, seen_days, days_known, previous_base, category_median,
+       coalesce(previous_base / nullif(category_median, 0), 1.0) AS ratio
+FROM b JOIN g ON g.guid = b.guid AND g.day = b.day LEFT JOIN m ON m.category = b.category AND m.day = b.day
+"""
