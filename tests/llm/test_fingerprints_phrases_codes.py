@@ -124,12 +124,18 @@ def test_collocations_equal_brute_force_whatever_the_sample(spark, share):
     assert phrases.collocations(phrases.frequent_phrases(docs.limit(0), "doc_id", "text", "lang")).count() == 0
 
 
-def test_phrases_have_the_same_hash_read_whole_or_word_by_word():
-    words, _, piece = phrases.split_words(["é b c a b c dd".encode()])
-    groups = pa.array(["en"])
-    counted = pa.Table.from_batches(phrases.count_window(words, np.zeros(7, np.int64), groups, piece, 7, 4, phrases.Proposed(), None))
-    hashed = phrases.phrase_hashes(phrases._hashes(pa.array(["en"] * len(counted))), counted["phrase"].combine_chunks())
-    assert counted["slot"].to_pylist() == phrases._slots(hashed).to_pylist() and len(set(hashed.tolist())) == len(hashed)
+def window_counts(text, spelled):
+    words, _, piece = phrases.split_words([text.encode()])
+    batches = phrases.count_window(words, np.zeros(len(words), np.int64), pa.array(["en"]), piece, len(words), 4, phrases.Proposed(), None, spelled)
+    return pa.Table.from_batches(batches).to_pydict()
+
+
+def test_every_phrase_has_one_hash_wherever_it_stands():
+    text = "é b c a b c dd"
+    hashed, spelled = window_counts(text, False), window_counts(text, True)
+    assert len(set(hashed["hash"])) == len(set(spelled["phrase"])) == len(spelled["phrase"])
+    assert sorted(hashed["n"]) == sorted(spelled["n"])
+    assert set(hashed["hash"]) <= set(window_counts("other words dd first. " + text, False)["hash"])
 
 
 def test_phrases_over_window_ends_are_counted_once():
@@ -138,7 +144,7 @@ def test_phrases_over_window_ends_are_counted_once():
     total = Counter()
     for i in range(0, len(words), 2):
         part = slice(i, i + 2 + 3)
-        for batch in phrases.count_window(words[part], np.zeros(len(words[part]), np.int64), pa.array(["en"]), piece[part], 2, 4, phrases.Proposed(), None):
+        for batch in phrases.count_window(words[part], np.zeros(len(words[part]), np.int64), pa.array(["en"]), piece[part], 2, 4, phrases.Proposed(), None, True):
             total.update(dict(zip(batch.column("phrase").to_pylist(), batch.column("n").to_pylist())))
     counts, _ = plain_counts([("en", "a b a b c. a b a\nb a b")])
     assert total == {" ".join(p): n for p, n in counts["en"].items()}

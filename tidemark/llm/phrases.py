@@ -1,6 +1,6 @@
 """Find word sequences that occur together more often than their parts suggest.
 
-Frequent phrases are counted by sampling first.  A part of the texts proposes
+Frequent phrases are found by sampling first.  A part of the texts proposes
 phrases that are probably frequent.  A pass over all texts then counts these
 and their negative border: every phrase that was not proposed although the two
 phrases one word shorter in it were.  A phrase can only be frequent if all its
@@ -9,9 +9,11 @@ is then proposed as well, and a further pass counts what that adds to the
 border.  This pass also goes on from every phrase that it counts for the first
 time, so that the longer phrases around it need no pass of their own.
 
-The proposed phrases travel as a bitmap of their hashes, of a bounded size.
-Two phrases that share a bit cause a phrase too many to be counted, never a
-wrong count: counts go by the phrases themselves.
+Most border phrases are rare, so these passes shuffle 64-bit hashes in place of
+words.  Hashes that occur often enough hold every frequent phrase, and a last
+pass counts the phrases behind them by their words.  They travel as a bitmap of
+a bounded size.  Two phrases that share a hash or a bit cause a phrase too many
+to be counted, never a wrong count.
 """
 
 from __future__ import annotations
@@ -36,7 +38,8 @@ RUN_BYTES = 4_000_000
 BITMAP_BITS = 1 << 15  # bits in one row of a Spark bitmap aggregate
 MOST_BITS = 1 << 28
 SPACE = pa.scalar(" ", pa.large_string())
-COUNTS = "grp string, phrase string, slot int, n bigint"
+BY_HASH = "hash bigint, n bigint"
+BY_WORDS = "grp string, phrase string, n bigint"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -56,26 +59,10 @@ def _hashes(values: pa.Array) -> np.ndarray:
     return _mix(sums[offsets[1:] - offsets[0]] - sums[offsets[:-1] - offsets[0]])
 
 
-def phrase_hashes(group_hashes: np.ndarray, phrases: pa.Array) -> np.ndarray:
-    """Hash of every phrase in its group, as its words are read one after the other."""
-    words = pc.split_pattern(phrases.cast(pa.large_string()), " ")
-    starts, word_hashes = words.offsets.to_numpy(), _hashes(words.flatten())
-    length = np.diff(starts)
-    hashed = _mix(group_hashes + word_hashes[starts[:-1]]) if len(phrases) else group_hashes
-    for i in range(1, int(length.max(initial=0))):
-        at = np.flatnonzero(length > i)
-        hashed[at] = _longer(hashed[at], word_hashes[starts[at] + i])
-    return hashed
-
-
 def _longer(hashed: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
     return _mix(hashed * np.uint64(31) + word_hashes)
 
 
-def _slots(hashes: np.ndarray) -> pa.Array:
-    return pa.array((hashes & np.uint64(MOST_BITS - 1)).astype(np.int32))
-
-
 def split_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words in order, with the number of their text and of the piece between two breaks that holds them."""
     raw = np.frombuffer(b"\n" + b"\n".join(texts).lower() + b"\n", np.uint8)
@@ -105,28 +92,34 @@ class Proposed:
 
 
 def count_window(words: pa.Array, group: np.ndarray, groups: pa.Array, piece: np.ndarray, starts: int, longest: int,
-                 proposed: Proposed, counted: Proposed | None) -> Iterator[pa.RecordBatch]:
+                 proposed: Proposed, counted: Proposed | None, spelled: bool) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that begin at the first ``starts`` words and whose two shorter phrases are both proposed.
 
     Phrases for which that also holds of ``counted`` are left out, as an earlier pass had them; those counted for
-    the first time are as good as proposed.
+    the first time are as good as proposed.  ``spelled`` counts are those of proposed phrases only, by their words.
     """
     coded = words.dictionary_encode()
     vocabulary, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     code, distinct = pd.factorize(group * len(vocabulary) + word)
     singles = len(distinct)
-    word_hash = _hashes(vocabulary)
-    hashed = _mix(_hashes(groups)[distinct // len(vocabulary)] + word_hash[distinct % len(vocabulary)])
-    owner, text = groups.take(pa.array(distinct // len(vocabulary))), vocabulary.take(pa.array(distinct % len(vocabulary)))
-    last, last_hash = text, word_hash[distinct % len(vocabulary)]
+    last_hash = _hashes(vocabulary)[distinct % len(vocabulary)]
+    hashed = _mix(_hashes(groups)[distinct // len(vocabulary)] + last_hash)
     live, before = np.ones(len(word), bool), np.full(len(word), counted is not None)
     first = code
     for length in range(1, longest + 1):
         new = np.flatnonzero(live[:starts] & ~before[:starts])
-        n = np.bincount(code[new], minlength=len(text))
-        shown = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([owner.take(pa.array(shown)).cast(pa.string()), text.take(pa.array(shown)).cast(pa.string()),
-                                          _slots(hashed[shown]), pa.array(n[shown])], ["grp", "phrase", "slot", "n"])
+        n = np.bincount(code[new], minlength=len(hashed))
+        if spelled:
+            at = np.zeros(len(hashed), np.int64)
+            at[code[new]] = new  # any place of the phrase shows its words
+            shown = np.flatnonzero((n > 0) & proposed.holds(hashed))
+            at = at[shown]
+            phrase = pc.binary_join_element_wise(*[words.take(pa.array(at + i)) for i in range(length)], SPACE)
+            yield pa.RecordBatch.from_arrays([groups.take(pa.array(group[at])).cast(pa.string()), phrase.cast(pa.string()), pa.array(n[shown])],
+                                             ["grp", "phrase", "n"])
+        else:
+            shown = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(hashed[shown].view(np.int64)), pa.array(n[shown])], ["hash", "n"])
         if length == longest or len(code) < 2:
             return
         # Phrases one word longer: both phrases within them go on, and they end in the same piece.
@@ -142,15 +135,13 @@ def count_window(words: pa.Array, group: np.ndarray, groups: pa.Array, piece: np
         longer, distinct = pd.factorize(code[at] * singles + first[at + length])
         code = np.zeros(len(live), np.int64)
         code[at] = longer
-        head, tail = pa.array(distinct // singles), pa.array(distinct % singles)
         hashed = _longer(hashed[distinct // singles], last_hash[distinct % singles])
-        owner, text = owner.take(head), pc.binary_join_element_wise(text.take(head), last.take(tail), SPACE)
         if not len(distinct):
             return
 
 
-def _window_counts(rows: DataFrame, longest: int, proposed: Proposed, counted: Proposed | None = None) -> DataFrame:
-    """(grp, phrase, slot, n) of every window of ``rows``; the empty phrase of a group counts its words."""
+def _window_counts(rows: DataFrame, longest: int, proposed: Proposed, counted: Proposed | None = None, spelled: bool = False) -> DataFrame:
+    """Counts of every window of ``rows``: (hash, n), or (grp, phrase, n) if ``spelled``, where a group's empty phrase counts its words."""
     shared = rows.sparkSession.sparkContext.broadcast((proposed, counted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,35 +152,28 @@ def _window_counts(rows: DataFrame, longest: int, proposed: Proposed, counted: P
             for a, b in text_runs(texts, RUN_BYTES):
                 words, text, piece = split_words(texts[a:b])
                 group = of_text[a:b][text].astype(np.int64)
-                if shared.value[1] is None:
+                if spelled:
                     n = np.bincount(group, minlength=len(groups))
-                    yield pa.RecordBatch.from_arrays([groups.cast(pa.string()), pa.array([""] * len(groups)), pa.array(np.zeros(len(n), np.int32)),
-                                                      pa.array(n)], ["grp", "phrase", "slot", "n"])
+                    yield pa.RecordBatch.from_arrays([groups.cast(pa.string()), pa.array([""] * len(groups)), pa.array(n)], ["grp", "phrase", "n"])
                 for i in range(0, len(words), WINDOW):
                     part = slice(i, i + WINDOW + longest - 1)
-                    yield from count_window(words[part], group[part], groups, piece[part], WINDOW, longest, *shared.value)
-
-    return rows.mapInArrow(count, COUNTS)
+                    yield from count_window(words[part], group[part], groups, piece[part], WINDOW, longest, *shared.value, spelled)
 
+    return rows.mapInArrow(count, BY_WORDS if spelled else BY_HASH)
 
-def _total(counts: DataFrame, least: int) -> DataFrame:
-    """(grp, phrase, n) of the phrases that occur ``least`` times or more, and of the empty one."""
-    total = counts.groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
-    return total.filter((F.col("n") >= least) | (F.col("phrase") == ""))
 
+def _frequent_hashes(counts: DataFrame, least: int) -> DataFrame:
+    return counts.groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("hash").checkpoint()
 
-def _slots_of(phrases: DataFrame) -> DataFrame:
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([_slots(phrase_hashes(_hashes(batch.column("grp")), batch.column("phrase")))], ["slot"])
 
-    return phrases.filter("phrase != ''").select("grp", "phrase").mapInArrow(hashed, "slot int")
+def _bitmap_size(hashes: DataFrame) -> int:
+    return min(MOST_BITS, max(1 << 20, 1 << (16 * hashes.count()).bit_length()))
 
 
-def _bits(slots: DataFrame, size: int) -> np.ndarray:
-    """A bitmap of ``size`` bits with those of the ``slots`` set."""
-    at = F.col("slot").bitwiseAND(size - 1)
-    rows = slots.groupBy(F.shiftright(at, 15).alias("row")).agg(F.bitmap_construct_agg(at.bitwiseAND(BITMAP_BITS - 1)).alias("bits"))
+def _bits(hashes: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of ``size`` bits with those of the ``hashes`` set."""
+    at = F.col("hash").bitwiseAND(F.lit(size - 1).cast("bigint"))
+    rows = hashes.groupBy(F.shiftright(at, 15).alias("row")).agg(F.bitmap_construct_agg(at.bitwiseAND(BITMAP_BITS - 1)).alias("bits"))
     bits = np.zeros(size // 8, np.uint8)
     for r in rows.toLocalIterator():
         bits[r["row"] * BITMAP_BITS // 8:(r["row"] + 1) * BITMAP_BITS // 8] = np.frombuffer(r["bits"], np.uint8)
@@ -211,16 +195,17 @@ def frequent_phrases(docs: DataFrame, key: str, text: str, group: str, least: in
     rows = docs.select(F.coalesce(F.col(group).cast("string"), F.lit(missing)).alias("grp"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
                        F.col(key).alias("key"))
     sample = rows.filter(F.pmod(F.xxhash64("key"), F.lit(share)) == 0).select("grp", "text")
-    likely = (_window_counts(sample, longest, Proposed()).filter("phrase != ''").groupBy("slot").agg(F.sum("n").alias("n"))
-              .filter(F.col("n") >= max(1, least // share // 2 + 1)).select("slot").checkpoint())
-    size = min(MOST_BITS, max(1 << 20, 1 << (16 * likely.count()).bit_length()))
+    likely = _frequent_hashes(_window_counts(sample, longest, Proposed()), max(1, least // share // 2 + 1))
+    size = _bitmap_size(likely)
     rows = rows.select("grp", "text")
     proposed = Proposed(_bits(likely, size))
-    found = _total(_window_counts(rows, longest, proposed), least).checkpoint()
-    frequent = Proposed(proposed.bits | _bits(_slots_of(found), size))
-    if (frequent.bits != proposed.bits).any():  # part of the border is frequent
-        found = found.unionByName(_total(_window_counts(rows, longest, frequent, proposed), least).checkpoint())
-    return found.select("grp", "phrase", "n")
+    often = _frequent_hashes(_window_counts(rows, longest, proposed), least)
+    wider = Proposed(proposed.bits | _bits(often, size))
+    if (wider.bits != proposed.bits).any():  # part of the border is frequent
+        often = often.unionByName(_frequent_hashes(_window_counts(rows, longest, wider, proposed), least))
+    frequent = Proposed(_bits(often, _bitmap_size(often)))
+    total = _window_counts(rows, longest, frequent, spelled=True).groupBy("grp", "phrase").agg(F.sum("n").alias("n"))
+    return total.filter((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
 
 
 def _words(parts: Column, start: int | Column, length: Column) -> Column:
