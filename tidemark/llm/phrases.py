@@ -9,7 +9,7 @@ is then proposed as well, and a further pass counts what that adds to the
 border.  This pass also goes on from every phrase that it counts for the first
 time, so that the longer phrases around it need no pass of their own.
 
-Most border phrases are rare, so these passes shuffle 64-bit hashes in place of
+Most border phrases are rare, so these passes shuffle 48-bit hashes in place of
 words.  Hashes that occur often enough hold every frequent phrase, and a last
 pass counts the phrases behind them by their words.  They travel as a bitmap of
 a bounded size.  Two phrases that share a hash or a bit cause a phrase too many
@@ -37,6 +37,7 @@ WINDOW = 500_000  # words counted at once
 RUN_BYTES = 4_000_000
 BITMAP_BITS = 1 << 15  # bits in one row of a Spark bitmap aggregate
 MOST_BITS = 1 << 28
+SHORT = np.uint64((1 << 48) - 1)  # the part of a hash that is shuffled
 SPACE = pa.scalar(" ", pa.large_string())
 BY_HASH = "hash bigint, n bigint"
 BY_WORDS = "grp string, phrase string, n bigint"
@@ -119,7 +120,7 @@ def count_window(words: pa.Array, group: np.ndarray, groups: pa.Array, piece: np
                                              ["grp", "phrase", "n"])
         else:
             shown = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array(hashed[shown].view(np.int64)), pa.array(n[shown])], ["hash", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array((hashed[shown] & SHORT).view(np.int64)), pa.array(n[shown])], ["hash", "n"])
         if length == longest or len(code) < 2:
             return
         # Phrases one word longer: both phrases within them go on, and they end in the same piece.
@@ -167,7 +168,7 @@ def _frequent_hashes(counts: DataFrame, least: int) -> DataFrame:
 
 
 def _bitmap_size(hashes: DataFrame) -> int:
-    return min(MOST_BITS, max(1 << 20, 1 << (16 * hashes.count()).bit_length()))
+    return min(MOST_BITS, max(1 << 20, 1 << (64 * hashes.count()).bit_length()))
 
 
 def _bits(hashes: DataFrame, size: int) -> np.ndarray:
