@@ -157,7 +157,8 @@ def _buckets(prints: DataFrame) -> DataFrame:
                .select("bucket", F.ceil(F.col("n") / BLOCK).alias("blocks")).checkpoint())
     block = F.pmod(F.xxhash64("print"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64("bucket", F.least(block, other), F.greatest(block, other)))
-    return (rows.join(hot, "bucket", "left")
+    # At most a row for BLOCK rows: sent to all tasks, it saves a shuffle of every row.
+    return (rows.join(F.broadcast(hot), "bucket", "left")
                 .select(F.explode(F.when(F.col("blocks").isNull(), F.array("bucket")).otherwise(pairs)).alias("bucket"), "own", "print"))
 
 
