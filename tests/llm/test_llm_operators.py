@@ -152,6 +152,13 @@ def test_pieces_equal_the_library_and_span_the_text():
         assert b"".join(text.encode()[a:b] for a, b in zip(starts, ends)) == text.encode()
 
 
+def test_piece_encoder_forgets_words_before_they_fill_the_memory():
+    encoder = pieces.PieceEncoder(open(tokenizer_file("piece_bpe_32k.model"), "rb").read())
+    for start in range(0, 400_000, 50_000):
+        encoder.encode([" ".join(f"w{i}" for i in range(start, start + 50_000))])
+        assert len(encoder.words.slots) <= 250_000
+
+
 def test_character_map_normalises_like_the_library():
     library, rng = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc"), random.Random(4)
     proto = sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto())

@@ -25,6 +25,9 @@ from sentencepiece import sentencepiece_model_pb2
 from tidemark.llm.units import WordIds, gather, text_runs
 
 SPACE = "▁"
+# Texts may hold ever new words, and every Python worker of an executor keeps its own.
+KEPT_WORDS = 250_000
+RUN_CHARS = 500_000
 
 
 class CharacterMap:
@@ -120,7 +123,7 @@ class PieceEncoder:
                         and trainer.model_type == trainer.BPE and trainer.byte_fallback
                         and not any(SPACE in p.lstrip(SPACE) or "\n" in p for p in normal)
                         and not any(p.type == kinds.USER_DEFINED for p in proto.pieces))
-        self.words = WordIds(self._encode_words)
+        self.words = WordIds(self._encode_words, KEPT_WORDS)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # A line starts without a blank: the piece of the blank that the library puts first is dropped.
@@ -201,7 +204,7 @@ def encode_pieces(docs: DataFrame, key: str, text: str, model_file: str, fields:
         encoder = _encoder(model)
         for frame in frames:
             texts = frame["text"].tolist()
-            for a, b in text_runs(texts):
+            for a, b in text_runs(texts, RUN_CHARS):
                 found = [(t, ids, *encoder.spans(t, ids)) for t, ids in zip(texts[a:b], encoder.encode(texts[a:b]))]
                 yield pd.DataFrame({"key": frame["key"][a:b].to_numpy()} |
                                    {name: [make(encoder, *x) for x in found] for name, (_, make) in fields.items()})
