@@ -62,3 +62,15 @@ def test_store_takes_each_key_once_and_reads_only_touched_buckets(spark):
     assert sorted(r["c"] for r in store.rows().collect()) == [1, 2, 3, 4]
     plan = store.missing(spark.createDataFrame([(3, "x", 4)], schema))._jdf.queryExecution().toString()
     assert "PartitionFilters: [_bucket" in plan or "_bucket" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_first_copies_are_stored_and_stored_keys_travel_as_digests(spark):
+    store = RunStore(spark, new_folder(), ("a", "b"))
+    schema = "a string, b string, t int, c string"
+    assert store.append_first(spark.createDataFrame([("x", None, 2, "late"), ("x", None, 1, "first"), (None, "x", 3, "other")], schema), "one", ["t"]) == 2
+    assert store.append_first(spark.createDataFrame([("x", None, 0, "copy"), ("1", "2", 4, "new"), ("12", "", 4, "new")], schema), "two", ["t"]) == 2
+    assert sorted(r["t"] for r in store.rows().collect()) == [1, 3, 4, 4]
+    node = store.missing(spark.createDataFrame([("x", "y", 0, "")], schema))._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().apply(0)
+    assert node.right().output().size() == 1
