@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from oracle import assert_same
 from table_folders import sf_dir
@@ -15,6 +17,7 @@ from tidemark.plans.archive import RICH_ROWS_FROM_PAYLOADS_SQL, committed_keys
 from tidemark.plans.refresh import BULK_COLUMNS, bulk_store, parsed_rows, refresh_bulk_rows
 from tidemark.sources.store import RunStore
 from tidemark.sources.tables import read_table
+from tidemark.streaming.jobs import current_counts, running_counts
 
 
 def new_folder() -> str:
@@ -74,3 +77,14 @@ def test_first_copies_are_stored_and_stored_keys_travel_as_digests(spark):
     while node.nodeName() != "Join":
         node = node.children().apply(0)
     assert node.right().output().size() == 1
+
+
+def test_running_counts_keep_no_values_in_memory(spark):
+    root = new_folder()
+    landing, store, checkpoint = (f"{root}/{x}" for x in ("landing", "store", "checkpoint"))
+    schema = T.StructType().add("kind", "string").add("key", "string")
+    for rows in ([("a", "1"), ("a", "1"), (None, "1"), ("b", None)], [("a", "1"), ("a", "2"), (None, "1"), ("b", None)]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(landing)
+        running_counts(spark, landing, store, checkpoint, schema, lambda batch: batch, ["kind"], "key")
+    assert {tuple(r) for r in current_counts(spark, store, ["kind"], "key").collect()} == {("a", 4, 2), (None, 2, 1), ("b", 2, 0)}
+    assert not list(Path(checkpoint).rglob("state"))
