@@ -329,3 +329,30 @@ def test_neighbours_reach_nine_tenths_recall(spark):
         scores[q] = -np.inf
         hits += len(set(np.lexsort((np.arange(3000), -scores))[:10].tolist()) & set(found))
     assert hits >= 0.9 * 10 * len(got)
+
+
+def test_queries_searched_together_find_the_exact_nearest_of_a_small_graph():
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 40, 120):
+        vectors = rng.normal(size=(n, 8)).astype(np.float32)
+        vectors[n // 2:n // 2 + 5] = vectors[0]  # equal vectors, smaller ids first
+        ids = rng.permutation(n) // 2  # repeated ids
+        graph = neighbours.Graph.build(ids, vectors)
+        queries = rng.normal(size=(150, 8)).astype(np.float32)
+        together = list(graph.search(queries, 10, 128))
+        assert len(together) == len(queries)
+        for query, found in zip(queries, together):
+            scores = vectors.astype(np.float64) @ query.astype(np.float64)
+            best = np.lexsort((ids, -scores.round(9)))[:10]
+            assert [i for _, i in found] == ids[best].tolist()
+            assert np.allclose([s for s, _ in found], scores[best])
+            assert [i for _, i in next(graph.search(query[None], 10, 128))] == ids[best].tolist()
+
+
+def test_neighbours_of_few_or_no_vectors(spark):
+    rows = [(0, [1.0, 0.0]), (20, [0.5, 0.5]), (20, [0.5, 0.5]), (3, None), (40, []), (60, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    found = neighbours.search_index(neighbours.build_index(table, "vec_id", "embedding"), table.filter("vec_id = 0"), "vec_id", "embedding", 5)
+    assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 20, 0.5), (0, 2, 20, 0.5)]
+    none = table.limit(0)
+    assert neighbours.search_index(neighbours.build_index(none, "vec_id", "embedding"), none, "vec_id", "embedding", 5).count() == 0

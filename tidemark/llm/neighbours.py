op10_nearest_neighbours: search and build graphs for many vectors at once

Symptom: the nearest-neighbour search spends nearly all of its CPU time in Python, over 4500 seconds for each GB of vectors.
Evidence: the search stage takes 92 s of task time and the graph stage 21 s; both make several small array calls for every visited node or candidate link.
Fix: 64 queries take each step through a graph together, and links are chosen for 256 vectors at once. Graph, breadth and order of the walk stay as they were.
Effect: at 0.6 GB of input CPU 300 -> 226 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 11916 -> 6052 s, shuffle 21.75 -> 21.74 GB, spill 15.72 -> 15.26 GB, read 1.02 -> 1.02 GB, longest task 51 -> 30 s, peak JVM execution memory of a task 1477 -> 1477 MB; with hot keys, at 0.6 GB of input CPU 283 -> 176 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -26,6 +26,7 @@ from tidemark.session import shared_dir
 
 SHARD_VECTORS = 8192
 LINKS = 16  # to other vectors of a layer; twice as many in the bottom layer
+TOGETHER = 64  # queries that walk through a graph side by side
 GRAPH = "size int, shard int, ids binary, firsts binary, vectors binary, members binary, links binary, layers array<int>"
 
 
@@ -47,21 +48,23 @@ def _links(points: np.ndarray, width: int, candidates: int = 64) -> np.ndarray:
     n = len(points)
     own: list[list[int]] = []
     near = min(candidates, n - 1)
-    for a in range(0, n, 512):
-        alike = points[a:a + 512] @ points.T  # of equal lengths, so the most alike are the nearest
+    for a in range(0, n if near else 0, 256):
+        alike = points[a:a + 256] @ points.T  # of equal lengths, so the most alike are the nearest
         alike[np.arange(len(alike)), np.arange(a, a + len(alike))] = -np.inf
-        best = np.argpartition(-alike, near - 1, axis=1)[:, :near] if near else np.zeros((len(alike), 0), int)
-        for row, found in zip(alike, best):
-            found = found[np.argsort(-row[found], kind="stable")]
-            between = points[found] @ points[found].T
-            kept: list[int] = []
-            for i, to_point in enumerate(row[found].tolist()):
-                if not kept or between[i, kept].max() < to_point:
-                    kept.append(i)
-                    if len(kept) == width // 2:
-                        break
-            rest = [i for i in range(len(found)) if i not in set(kept)][:width // 2 - len(kept)]
-            own.append(found[kept + rest].tolist())
+        found = np.argpartition(-alike, near - 1, axis=1)[:, :near]
+        to_point = np.take_along_axis(alike, found, axis=1)
+        order = np.argsort(-to_point, axis=1, kind="stable")
+        found, to_point = np.take_along_axis(found, order, axis=1), np.take_along_axis(to_point, order, axis=1)
+        around = points.take(found, axis=0)
+        between = around @ around.transpose(0, 2, 1)
+        kept = np.zeros(found.shape, bool)
+        to_kept = np.full(found.shape, -np.inf, np.float32)  # of each candidate to the kept one most like it
+        for i in range(near):  # one candidate of every point at a time
+            keeps = (to_kept[:, i] < to_point[:, i]) & (kept.sum(axis=1) < width // 2)
+            kept[keeps, i] = True
+            to_kept[keeps] = np.maximum(to_kept[keeps], between[keeps, i])
+        first = np.argsort(~kept, axis=1, kind="stable")[:, :width // 2]
+        own.extend(np.take_along_axis(found, first, axis=1).tolist())
     both = [dict.fromkeys(x) for x in own]
     for i, found in enumerate(own):
         for j in found:
@@ -82,11 +85,10 @@ class Graph:
 
     def __init__(self, ids: np.ndarray, firsts: np.ndarray, vectors: np.ndarray, members: np.ndarray, links: list[np.ndarray]):
         self.ids, self.firsts, self.vectors, self.members, self.links = ids, firsts, vectors, members, links
-        self.layers: list[tuple[dict[int, int], np.ndarray]] = []
+        self.layers: list[tuple[np.ndarray, np.ndarray]] = []
         at = len(vectors)
         for layer in links[1:]:
-            own = members[at:at + len(layer)].tolist()
-            self.layers.append((dict(zip(own, range(len(own)))), layer))
+            self.layers.append((members[at:at + len(layer)], layer))
             at += len(layer)
         self.entry = int(members[-1])
 
@@ -106,45 +108,64 @@ class Graph:
             links.append(np.where(found < 0, -1, own[found]).astype(np.int32))
         return Graph(ids[order], firsts, nodes, np.concatenate(members), links)
 
-    def search(self, query: np.ndarray, k: int, breadth: int) -> list[tuple[float, int]]:
-        """The ``k`` ids found with the largest inner products, ties to smaller ids."""
-        vectors, node = self.vectors, self.entry
-        score = float(vectors[node] @ query)
-        for places, layer in reversed(self.layers):
-            while True:
-                near = layer[places[node]]
-                near = near[near >= 0]
-                if not len(near):
-                    break
-                scores = vectors[near] @ query
-                best = int(scores.argmax())
-                if scores[best] <= score:
-                    break
-                node, score = int(near[best]), float(scores[best])
-        seen = np.zeros(len(vectors), bool)
-        seen[node] = True
-        ahead, kept = [(-score, node)], [(score, node)]
-        while ahead:
-            reach, node = heapq.heappop(ahead)
-            if len(kept) == breadth and -reach < kept[0][0]:
-                break
-            near = self.links[0][node]
-            near = near[near >= 0]
-            near = near[~seen[near]]
-            seen[near] = True
-            for score, other in zip((vectors[near] @ query).tolist(), near.tolist()):
-                if len(kept) < breadth:
-                    heapq.heappush(kept, (score, other))
-                elif score > kept[0][0]:
-                    heapq.heapreplace(kept, (score, other))
-                else:
-                    continue
-                heapq.heappush(ahead, (-score, other))
-        nodes = np.array([node for _, node in kept])
-        exact = vectors[nodes].astype(np.float64) @ query.astype(np.float64)
-        found = [(-s, i) for s, n in zip(exact.tolist(), nodes.tolist())
-                 for i in self.ids[self.firsts[n]:min(self.firsts[n] + k, self.firsts[n + 1])].tolist()]
-        return [(-s, i) for s, i in heapq.nsmallest(k, found)]
+    def _descend(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The node of the bottom layer at which the search of each query begins, and its inner product."""
+        nodes, scores = np.full(len(queries), self.entry), queries @ self.vectors[self.entry]
+        for own, layer in reversed(self.layers):
+            moving = np.arange(len(queries))
+            while len(moving):
+                near = layer[np.searchsorted(own, nodes[moving])]
+                found = np.where(near < 0, -np.inf, (self.vectors.take(near, axis=0, mode="wrap") @ queries[moving, :, None])[..., 0])
+                best, top = found.argmax(axis=1), found.max(axis=1)
+                closer = top > scores[moving]
+                near, moving = near[closer, best[closer]], moving[closer]
+                nodes[moving], scores[moving] = near, top[closer]
+        return nodes, scores
+
+    def _walk(self, queries: np.ndarray, breadth: int) -> np.ndarray:
+        """Up to ``breadth`` nodes near each query, -1 where there are fewer.
+
+        Every query goes on from the best node that it has kept and not yet
+        visited, until there is none.  The queries take each step together.
+        """
+        links, each = self.links[0], np.arange(len(queries))
+        seen = np.zeros((len(queries), len(self.vectors)), bool)
+        kept = np.full((len(queries), breadth), -1)
+        scores = np.full((len(queries), breadth), -np.inf, np.float32)
+        kept[:, 0], scores[:, 0] = self._descend(queries)
+        seen[each, kept[:, 0]] = True
+        ahead = scores.copy()  # of the nodes not yet visited
+        while True:
+            best = ahead[each].argmax(axis=1)
+            going = ahead[each, best] > -np.inf
+            each, best = each[going], best[going]
+            if not len(each):
+                return kept
+            ahead[each, best] = -np.inf
+            near = links[kept[each, best]]
+            row, place = np.nonzero((near >= 0) & ~seen[each[:, None], near])
+            new, query = near[row, place], each[row]
+            seen[query, new] = True
+            found = np.full(near.shape, -np.inf, np.float32)
+            found[row, place] = np.einsum("ij,ij->i", self.vectors.take(new, axis=0), queries.take(query, axis=0))
+            better = found.max(axis=1) > scores[each].min(axis=1)
+            at, near, found = each[better], near[better], found[better]
+            together = np.hstack([scores[at], found])
+            stay = np.argpartition(-together, breadth - 1, axis=1)[:, :breadth]
+            scores[at] = np.take_along_axis(together, stay, axis=1)
+            kept[at] = np.take_along_axis(np.hstack([kept[at], near]), stay, axis=1)
+            ahead[at] = np.take_along_axis(np.hstack([ahead[at], found]), stay, axis=1)
+
+    def search(self, queries: np.ndarray, k: int, breadth: int) -> Iterator[list[tuple[float, int]]]:
+        """For each query, the ``k`` ids found with the largest inner products, ties to smaller ids."""
+        for a in range(0, len(queries), TOGETHER):
+            some = queries[a:a + TOGETHER]
+            for query, nodes in zip(some, self._walk(some, breadth)):
+                nodes = nodes[nodes >= 0]
+                exact = self.vectors[nodes].astype(np.float64) @ query.astype(np.float64)
+                found = [(-s, i) for s, n in zip(exact.tolist(), nodes.tolist())
+                         for i in self.ids[self.firsts[n]:min(self.firsts[n] + k, self.firsts[n + 1])].tolist()]
+                yield [(-s, i) for s, i in heapq.nsmallest(k, found)]
 
     def to_row(self) -> dict[str, object]:
         return {"ids": self.ids.astype("<i8").tobytes(), "firsts": self.firsts.astype("<i8").tobytes(),
@@ -202,8 +223,8 @@ def search_index(index: DataFrame, queries: DataFrame, key: str, vector: str, k:
             for row in frame.itertuples(index=False):
                 graph = Graph.from_row(row)
                 asked = np.asarray(row.query_vectors, np.float32).reshape(-1, row.size)
-                found = [(q, i, s) for q, v in zip(row.query_ids, asked)
-                         for s, i in graph.search(v, k + 1, max(breadth, k + 1)) if i != q]
+                found = [(q, i, s) for q, nearest in zip(row.query_ids, graph.search(asked, k + 1, max(breadth, k + 1)))
+                         for s, i in nearest if i != q]
                 yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     found = visits.repartition(pairs, "shard", "block").mapInPandas(search, "query_id bigint, vec_id bigint, score double")
